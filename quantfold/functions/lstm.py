@@ -98,32 +98,32 @@ class LSTM:
         batch, steps, _ = inp.shape
         cache = []
         for k in range(self.num_layers):
-            w_ih, w_hh = self.params[f"l{k}.w_ih"], self.params[f"l{k}.w_hh"]
+            w_ih = self.params[f"l{k}.w_ih"]
+            w_hh_t = np.ascontiguousarray(self.params[f"l{k}.w_hh"].T)
             bias = self.params[f"l{k}.b_ih"] + self.params[f"l{k}.b_hh"]
             # input contribution of all steps in one matrix product
             zx = (inp.reshape(batch * steps, -1) @ w_ih.T).reshape(batch, steps, 4 * h_dim)
             zx += bias
+            gates = np.empty((batch, steps, 4 * h_dim), dtype)
+            cs = np.empty((batch, steps, h_dim), dtype)
+            hs = np.empty((batch, steps, h_dim), dtype)
             h = np.zeros((batch, h_dim), dtype)
             c = np.zeros((batch, h_dim), dtype)
-            hs = np.empty((batch, steps, h_dim), dtype)
-            if keep:
-                gates = np.empty((batch, steps, 4 * h_dim), dtype)
-                cs = np.empty((batch, steps, h_dim), dtype)
             for t in range(steps):
-                z = zx[:, t] + h @ w_hh.T
-                i = _sigmoid(z[:, :h_dim])
-                f = _sigmoid(z[:, h_dim:2 * h_dim])
-                g = np.tanh(z[:, 2 * h_dim:3 * h_dim])
-                o = _sigmoid(z[:, 3 * h_dim:])
-                c = f * c + i * g
-                h = o * np.tanh(c)
-                hs[:, t] = h
-                if keep:
-                    gates[:, t, :h_dim] = i
-                    gates[:, t, h_dim:2 * h_dim] = f
-                    gates[:, t, 2 * h_dim:3 * h_dim] = g
-                    gates[:, t, 3 * h_dim:] = o
-                    cs[:, t] = c
+                z = zx[:, t]
+                z += h @ w_hh_t
+                gt = gates[:, t]
+                np.multiply(z, 0.5, out=gt)          # sigmoid(z) = (1 + tanh(z / 2)) / 2
+                np.tanh(gt, out=gt)
+                gt += 1.0
+                gt *= 0.5
+                np.tanh(z[:, 2 * h_dim:3 * h_dim], out=gt[:, 2 * h_dim:3 * h_dim])
+                c = gt[:, h_dim:2 * h_dim] * c
+                c += gt[:, :h_dim] * gt[:, 2 * h_dim:3 * h_dim]
+                cs[:, t] = c
+                h = hs[:, t]
+                np.tanh(c, out=h)
+                h *= gt[:, 3 * h_dim:]
             if keep:
                 cache.append((inp, hs, cs, gates))
             inp = hs
@@ -133,7 +133,12 @@ class LSTM:
     # -- backward ----------------------------------------------------------
 
     def loss_and_grads(self, x: np.ndarray, y: np.ndarray):
-        """Mean squared error of a batch and its gradient for every weight."""
+        """Mean squared error of a batch and its gradient for every weight.
+
+        The gate derivatives that do not depend on the recursion are
+        computed for all steps at once; the loop over time only carries the
+        hidden and cell gradients.
+        """
         out, cache = self.forward(x, keep=True)
         batch = out.shape[0]
         err = out - np.asarray(y, out.dtype)
@@ -144,31 +149,37 @@ class LSTM:
         grads["head.w"] = top_h.T @ ds
         grads["head.b"] = np.array([ds.sum()], dtype=out.dtype)
         h_dim = self.hidden
-        d_out = np.zeros_like(cache[-1][1])
-        d_out[:, -1] = np.outer(ds, self.params["head.w"])
+        d_out = None
+        d_last = np.outer(ds, self.params["head.w"]).astype(out.dtype)
         for k in reversed(range(self.num_layers)):
             inp, hs, cs, gates = cache[k]
             w_ih, w_hh = self.params[f"l{k}.w_ih"], self.params[f"l{k}.w_hh"]
             steps = hs.shape[1]
+            i = gates[..., :h_dim]
+            f = gates[..., h_dim:2 * h_dim]
+            g = gates[..., 2 * h_dim:3 * h_dim]
+            o = gates[..., 3 * h_dim:]
+            tc = np.tanh(cs)
+            c_prev = np.concatenate([np.zeros_like(cs[:, :1]), cs[:, :-1]], axis=1)
+            dc_dh = o * (1.0 - tc * tc)
+            coef = np.empty_like(gates)
+            coef[..., :h_dim] = g * i * (1.0 - i)
+            coef[..., h_dim:2 * h_dim] = c_prev * f * (1.0 - f)
+            coef[..., 2 * h_dim:3 * h_dim] = i * (1.0 - g * g)
+            coef[..., 3 * h_dim:] = tc * o * (1.0 - o)
             dz_all = np.empty_like(gates)
-            dh_next = np.zeros((batch, h_dim), hs.dtype)
+            dh = d_last if d_out is None else d_out[:, steps - 1].copy()
             dc_next = np.zeros((batch, h_dim), hs.dtype)
             for t in reversed(range(steps)):
-                i = gates[:, t, :h_dim]
-                f = gates[:, t, h_dim:2 * h_dim]
-                g = gates[:, t, 2 * h_dim:3 * h_dim]
-                o = gates[:, t, 3 * h_dim:]
-                c = cs[:, t]
-                c_prev = cs[:, t - 1] if t > 0 else np.zeros_like(c)
-                dh = d_out[:, t] + dh_next
-                tc = np.tanh(c)
-                dc = dh * o * (1.0 - tc * tc) + dc_next
+                if t < steps - 1:
+                    dh = dh_next if d_out is None else d_out[:, t] + dh_next
+                dc = dh * dc_dh[:, t]
+                dc += dc_next
                 dz = dz_all[:, t]
-                dz[:, :h_dim] = dc * g * i * (1.0 - i)
-                dz[:, h_dim:2 * h_dim] = dc * c_prev * f * (1.0 - f)
-                dz[:, 2 * h_dim:3 * h_dim] = dc * i * (1.0 - g * g)
-                dz[:, 3 * h_dim:] = dh * tc * o * (1.0 - o)
-                dc_next = dc * f
+                ct = coef[:, t]
+                np.multiply(ct[:, :3 * h_dim], np.tile(dc, 3), out=dz[:, :3 * h_dim])
+                np.multiply(ct[:, 3 * h_dim:], dh, out=dz[:, 3 * h_dim:])
+                dc_next = dc * f[:, t]
                 dh_next = dz @ w_hh
             flat_dz = dz_all.reshape(batch * steps, 4 * h_dim)
             h_prev = np.concatenate([np.zeros((batch, 1, h_dim), hs.dtype), hs[:, :-1]], axis=1)

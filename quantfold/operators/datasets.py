@@ -58,14 +58,22 @@ def _range(lo: Column, hi: Column) -> Column:
     return F.when(hi == lo, F.lit(1.0)).otherwise(hi - lo)
 
 
-def scale_features(features: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
-    """Min-max scale each feature with its own series' min and max (scope 'all')."""
+def scale_features(features: DataFrame, cols: list[str] = FEATURES,
+                   close_range: bool = False) -> DataFrame:
+    """Min-max scale each feature with its own series' min and max (scope 'all').
+
+    With ``close_range`` the close scaler (``close_lo``, ``close_hi``) is
+    kept on every row, so later stages can return to price units without
+    joining the scalers back.
+    """
     w = _ticker_all()
     out = []
     for c in cols:
         x = F.col(c).cast("double")
         lo, hi = F.min(x).over(w), F.max(x).over(w)
         out.append(((x - lo) / _range(lo, hi)).alias(c))
+    if close_range:
+        out += [F.min("close").over(w).alias("close_lo"), F.max("close").over(w).alias("close_hi")]
     return features.select("ticker", "date", *out)
 
 
