@@ -69,7 +69,6 @@ def test_stream_ingest_with_late_downloads_and_restart(spark, sf01, scratch):
 
 def test_replayed_batch_has_no_second_effect(spark, sf01, scratch):
     t = Tables(spark, sf01)
-    from pyspark.sql import functions as F
     from quantfold.streaming.bars import _tagged
     batch = _tagged(t.bar_feed, t.downloads)
     state = f"{scratch}/state"
@@ -79,7 +78,6 @@ def test_replayed_batch_has_no_second_effect(spark, sf01, scratch):
     again = sorted(tuple(r) for r in sbars.read_bars(spark, state).collect())
     assert first == again
     assert len(first) == feedlib.clean_bars(t.bar_feed, t.downloads).count()
-    del F
 
 
 def test_stream_request_checks_with_late_rows(spark, odd, scratch):
