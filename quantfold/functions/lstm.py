@@ -90,44 +90,46 @@ class LSTM:
     def forward(self, x: np.ndarray, keep: bool = False):
         """Outputs s (batch,) for inputs x (batch, steps, input).
 
-        With ``keep`` the per-step activations are returned for backprop.
+        Activations are kept time-major with the batch last, (steps, units,
+        batch), so every recurrent product is ``W @ h`` with contiguous
+        operands.  With ``keep`` the activations are returned for backprop.
         """
         h_dim = self.hidden
         dtype = self.params["head.w"].dtype
-        inp = np.asarray(x, dtype)
-        batch, steps, _ = inp.shape
+        inp = np.ascontiguousarray(np.asarray(x, dtype).transpose(1, 2, 0))
+        steps, _, batch = inp.shape
         cache = []
         for k in range(self.num_layers):
             w_ih = self.params[f"l{k}.w_ih"]
-            w_hh_t = np.ascontiguousarray(self.params[f"l{k}.w_hh"].T)
-            bias = self.params[f"l{k}.b_ih"] + self.params[f"l{k}.b_hh"]
-            # input contribution of all steps in one matrix product
-            zx = (inp.reshape(batch * steps, -1) @ w_ih.T).reshape(batch, steps, 4 * h_dim)
+            w_hh = self.params[f"l{k}.w_hh"]
+            bias = (self.params[f"l{k}.b_ih"] + self.params[f"l{k}.b_hh"])[:, None]
+            # input contribution of all steps in one stacked product
+            zx = np.matmul(w_ih, inp)
             zx += bias
-            gates = np.empty((batch, steps, 4 * h_dim), dtype)
-            cs = np.empty((batch, steps, h_dim), dtype)
-            hs = np.empty((batch, steps, h_dim), dtype)
-            h = np.zeros((batch, h_dim), dtype)
-            c = np.zeros((batch, h_dim), dtype)
+            gates = np.empty((steps, 4 * h_dim, batch), dtype)
+            cs = np.empty((steps, h_dim, batch), dtype)
+            hs = np.empty((steps, h_dim, batch), dtype)
+            h = np.zeros((h_dim, batch), dtype)
+            c = np.zeros((h_dim, batch), dtype)
             for t in range(steps):
-                z = zx[:, t]
-                z += h @ w_hh_t
-                gt = gates[:, t]
+                z = zx[t]
+                z += w_hh @ h
+                gt = gates[t]
                 np.multiply(z, 0.5, out=gt)          # sigmoid(z) = (1 + tanh(z / 2)) / 2
                 np.tanh(gt, out=gt)
                 gt += 1.0
                 gt *= 0.5
-                np.tanh(z[:, 2 * h_dim:3 * h_dim], out=gt[:, 2 * h_dim:3 * h_dim])
-                c = gt[:, h_dim:2 * h_dim] * c
-                c += gt[:, :h_dim] * gt[:, 2 * h_dim:3 * h_dim]
-                cs[:, t] = c
-                h = hs[:, t]
+                np.tanh(z[2 * h_dim:3 * h_dim], out=gt[2 * h_dim:3 * h_dim])
+                c = gt[h_dim:2 * h_dim] * c
+                c += gt[:h_dim] * gt[2 * h_dim:3 * h_dim]
+                cs[t] = c
+                h = hs[t]
                 np.tanh(c, out=h)
-                h *= gt[:, 3 * h_dim:]
+                h *= gt[3 * h_dim:]
             if keep:
                 cache.append((inp, hs, cs, gates))
             inp = hs
-        out = inp[:, -1] @ self.params["head.w"] + self.params["head.b"][0]
+        out = self.params["head.w"] @ inp[-1] + self.params["head.b"][0]
         return (out, cache) if keep else out
 
     # -- backward ----------------------------------------------------------
@@ -145,51 +147,50 @@ class LSTM:
         loss = float(np.mean(err.astype(np.float64) ** 2))
         ds = (2.0 / batch) * err
         grads = {}
-        top_h = cache[-1][1][:, -1]
-        grads["head.w"] = top_h.T @ ds
+        grads["head.w"] = cache[-1][1][-1] @ ds
         grads["head.b"] = np.array([ds.sum()], dtype=out.dtype)
         h_dim = self.hidden
         d_out = None
-        d_last = np.outer(ds, self.params["head.w"]).astype(out.dtype)
+        d_last = np.outer(self.params["head.w"], ds).astype(out.dtype)
         for k in reversed(range(self.num_layers)):
             inp, hs, cs, gates = cache[k]
-            w_ih, w_hh = self.params[f"l{k}.w_ih"], self.params[f"l{k}.w_hh"]
-            steps = hs.shape[1]
-            i = gates[..., :h_dim]
-            f = gates[..., h_dim:2 * h_dim]
-            g = gates[..., 2 * h_dim:3 * h_dim]
-            o = gates[..., 3 * h_dim:]
+            w_ih = self.params[f"l{k}.w_ih"]
+            w_hh_t = np.ascontiguousarray(self.params[f"l{k}.w_hh"].T)
+            steps = hs.shape[0]
+            i = gates[:, :h_dim]
+            f = gates[:, h_dim:2 * h_dim]
+            g = gates[:, 2 * h_dim:3 * h_dim]
+            o = gates[:, 3 * h_dim:]
             tc = np.tanh(cs)
-            c_prev = np.concatenate([np.zeros_like(cs[:, :1]), cs[:, :-1]], axis=1)
+            c_prev = np.concatenate([np.zeros_like(cs[:1]), cs[:-1]], axis=0)
             dc_dh = o * (1.0 - tc * tc)
-            coef = np.empty_like(gates)
-            coef[..., :h_dim] = g * i * (1.0 - i)
-            coef[..., h_dim:2 * h_dim] = c_prev * f * (1.0 - f)
-            coef[..., 2 * h_dim:3 * h_dim] = i * (1.0 - g * g)
-            coef[..., 3 * h_dim:] = tc * o * (1.0 - o)
+            coef = np.empty((steps, 3, h_dim, batch), gates.dtype)
+            coef[:, 0] = g * i * (1.0 - i)
+            coef[:, 1] = c_prev * f * (1.0 - f)
+            coef[:, 2] = i * (1.0 - g * g)
+            coef_o = tc * o * (1.0 - o)
             dz_all = np.empty_like(gates)
-            dh = d_last if d_out is None else d_out[:, steps - 1].copy()
-            dc_next = np.zeros((batch, h_dim), hs.dtype)
+            dz_view = dz_all[:, :3 * h_dim].reshape(steps, 3, h_dim, batch)
+            dh = d_last if d_out is None else d_out[steps - 1].copy()
+            dc_next = np.zeros((h_dim, batch), hs.dtype)
+            dh_next = None
             for t in reversed(range(steps)):
                 if t < steps - 1:
-                    dh = dh_next if d_out is None else d_out[:, t] + dh_next
-                dc = dh * dc_dh[:, t]
+                    dh = dh_next if d_out is None else d_out[t] + dh_next
+                dc = dh * dc_dh[t]
                 dc += dc_next
-                dz = dz_all[:, t]
-                ct = coef[:, t]
-                np.multiply(ct[:, :3 * h_dim], np.tile(dc, 3), out=dz[:, :3 * h_dim])
-                np.multiply(ct[:, 3 * h_dim:], dh, out=dz[:, 3 * h_dim:])
-                dc_next = dc * f[:, t]
-                dh_next = dz @ w_hh
-            flat_dz = dz_all.reshape(batch * steps, 4 * h_dim)
-            h_prev = np.concatenate([np.zeros((batch, 1, h_dim), hs.dtype), hs[:, :-1]], axis=1)
-            grads[f"l{k}.w_ih"] = flat_dz.T @ inp.reshape(batch * steps, -1)
-            grads[f"l{k}.w_hh"] = flat_dz.T @ h_prev.reshape(batch * steps, h_dim)
-            db = flat_dz.sum(axis=0)
+                np.multiply(coef[t], dc, out=dz_view[t])
+                np.multiply(coef_o[t], dh, out=dz_all[t, 3 * h_dim:])
+                dc_next = dc * f[t]
+                dh_next = w_hh_t @ dz_all[t]
+            h_prev = np.concatenate([np.zeros_like(hs[:1]), hs[:-1]], axis=0)
+            grads[f"l{k}.w_ih"] = np.tensordot(dz_all, inp, axes=([0, 2], [0, 2]))
+            grads[f"l{k}.w_hh"] = np.tensordot(dz_all, h_prev, axes=([0, 2], [0, 2]))
+            db = dz_all.sum(axis=(0, 2))
             grads[f"l{k}.b_ih"] = db
             grads[f"l{k}.b_hh"] = db.copy()
             if k > 0:
-                d_out = (flat_dz @ w_ih).reshape(batch, steps, -1)
+                d_out = np.matmul(np.ascontiguousarray(w_ih.T), dz_all)
         return loss, grads
 
 
