@@ -66,12 +66,19 @@ SCORE_SCHEMA = T.StructType([
     T.StructField("scaled_pred", T.DoubleType()),
     T.StructField("scaled_actual", T.DoubleType()),
     T.StructField("scaled_prev", T.DoubleType()),
+    T.StructField("lo", T.DoubleType()),
+    T.StructField("hi", T.DoubleType()),
 ])
 
 
 def scoring_rows(scaled: DataFrame) -> DataFrame:
-    """Scaled feature rows with their position, ready for a scoring stage."""
-    return with_position(scaled).select("ticker", "date", "i", "n", *FEATURES)
+    """Scaled feature rows with their position, ready for a scoring stage.
+
+    ``scaled`` comes from ``scale_features(..., close_range=True)``; the close
+    range rides along so outputs return to price units without a join.
+    """
+    return with_position(scaled).select("ticker", "date", "i", "n", *FEATURES,
+                                        "close_lo", "close_hi")
 
 
 def _model_of(model_pdf: pd.DataFrame):
@@ -143,27 +150,24 @@ def score_series(rows: DataFrame, models: DataFrame, splits: tuple[str, ...] = (
                 "scaled_prev": np.nan}))
         if not out:
             return pd.DataFrame(columns=[f.name for f in SCORE_SCHEMA.fields])
-        return pd.concat(out, ignore_index=True)
+        frame = pd.concat(out, ignore_index=True)
+        frame["lo"] = float(row_pdf["close_lo"].iloc[0])
+        frame["hi"] = float(row_pdf["close_hi"].iloc[0])
+        return frame
 
     return (rows.groupBy("ticker")
             .cogroup(model_cols.groupBy("ticker"))
             .applyInPandas(per_series, SCORE_SCHEMA))
 
 
-def close_scalers(features: DataFrame) -> DataFrame:
-    """Min and max close per series: the target scaler."""
-    return features.groupBy("ticker").agg(F.min("close").alias("lo"),
-                                          F.max("close").alias("hi"))
-
-
 def unscale_close(col: str) -> F.Column:
     rng = F.when(F.col("hi") == F.col("lo"), F.lit(1.0)).otherwise(F.col("hi") - F.col("lo"))
     return F.col(col) * rng + F.col("lo")
 
 
-def to_prices(scores: DataFrame, scalers: DataFrame) -> DataFrame:
+def to_prices(scores: DataFrame) -> DataFrame:
     """Scaled outputs to price units with each series' close scaler."""
-    return (scores.join(scalers, "ticker")
+    return (scores
             .withColumn("predicted", unscale_close("scaled_pred"))
             .withColumn("actual", unscale_close("scaled_actual"))
             .withColumn("prev", unscale_close("scaled_prev")))

@@ -18,14 +18,18 @@ PERIOD_MONTHS = {"1mo": 1, "1y": 12, "5y": 60, "20y": 240}
 PERIOD_BARS = {"1d": 1, "5d": 5}
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+OHLCV = ["ticker", "date", "open", "high", "low", "close", "volume"]
+CLOSE_VOLUME = ["ticker", "date", "close", "volume"]
+
+
+def clean(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The clean bars of a data folder (newest valid fetch per ticker and day)."""
     t = Tables(spark, data_dir)
-    return feedlib.clean_bars(t.bar_feed, t.downloads)
+    return feedlib.clean_bars(t.bar_feed, t.downloads, columns)
 
 
 def features(spark: SparkSession, data_dir: str, annualize: bool = False) -> DataFrame:
-    return ind.build_features(clean(spark, data_dir), annualize)
+    return ind.build_features(clean(spark, data_dir, CLOSE_VOLUME), annualize)
 
 
 def ingest_bar_downloads(spark: SparkSession, data_dir: str,
@@ -88,35 +92,35 @@ def trailing_period(spark: SparkSession, data_dir: str, period: str = "max",
 
 
 def head_bars(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return profile.head(clean(spark, data_dir), n)
+    return profile.head(clean(spark, data_dir, OHLCV), n)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.calendar(clean(spark, data_dir))
+    return ind.calendar(clean(spark, data_dir, ["ticker", "date"]))
 
 
 def candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.candles(clean(spark, data_dir))
+    return ind.candles(clean(spark, data_dir, OHLCV))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.daily_returns(clean(spark, data_dir))
+    return ind.daily_returns(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.moving_averages(clean(spark, data_dir))
+    return ind.moving_averages(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.return_volatility(clean(spark, data_dir))
+    return ind.return_volatility(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.bollinger(clean(spark, data_dir))
+    return ind.bollinger(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.rsi(clean(spark, data_dir))
+    return ind.rsi(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def build_features(spark: SparkSession, data_dir: str, annualize: bool = False) -> DataFrame:
@@ -136,15 +140,15 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.describe(clean(spark, data_dir))
+    return profile.describe(clean(spark, data_dir, OHLCV))
 
 
 def return_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    return profile.return_histogram(ind.daily_returns(clean(spark, data_dir)), bins)
+    return profile.return_histogram(ind.daily_returns(clean(spark, data_dir, CLOSE_VOLUME)), bins)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.approx_quantiles(ind.daily_returns(clean(spark, data_dir)))
+    return profile.approx_quantiles(ind.daily_returns(clean(spark, data_dir, CLOSE_VOLUME)))
 
 
 def explore_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +165,7 @@ def explore_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = (profile.null_counts(t.bar_feed).where(F.col("column") == "close")
            .select("ticker", F.col("rows").alias("raw_rows"),
                    F.col("missing").alias("raw_missing_close")))
-    bars = feedlib.clean_bars(t.bar_feed, t.downloads)
+    bars = feedlib.clean_bars(t.bar_feed, t.downloads, ["ticker", "date", "open", "close"])
     vol = ind.rolling_std(20, "ret")
     enriched = (bars.select("ticker", "date", "open", "close",
                             ind.returns_col().alias("ret"),

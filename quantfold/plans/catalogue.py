@@ -9,7 +9,7 @@ from quantfold.operators import catalogue as cat
 from quantfold.operators import indicators as ind
 from quantfold.operators import tracking
 from quantfold.operators.datasets import WINDOW_SIZE
-from quantfold.plans.bars import clean
+from quantfold.plans.bars import CLOSE_VOLUME, clean
 from quantfold.sources.tables import Tables
 
 
@@ -19,7 +19,7 @@ def list_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return cat.unmatched_tickers(t.symbols, clean(spark, data_dir))
+    return cat.unmatched_tickers(t.symbols, clean(spark, data_dir, ["ticker", "date"]))
 
 
 def safe_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def check_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    latest = ind.latest_indicators(ind.build_features(clean(spark, data_dir)))
+    latest = ind.latest_indicators(ind.build_features(clean(spark, data_dir, CLOSE_VOLUME)))
     return cat.bars_with_names(latest, t.symbols)
 
 
@@ -95,7 +95,7 @@ def series_status(spark: SparkSession, data_dir: str) -> DataFrame:
     no stored model for the served search, else ready.
     """
     t = Tables(spark, data_dir)
-    bars = clean(spark, data_dir)
+    bars = clean(spark, data_dir, CLOSE_VOLUME)
     bar_counts = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars"))
     feat_counts = (ind.build_features(bars).groupBy("ticker")
                    .agg(F.count(F.lit(1)).alias("feature_rows")))

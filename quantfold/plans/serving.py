@@ -17,7 +17,7 @@ from quantfold.operators import models as mdl
 from quantfold.operators import tracking
 from quantfold.operators.datasets import scale_features
 from quantfold.operators.indicators import build_features
-from quantfold.plans.bars import clean
+from quantfold.plans.bars import CLOSE_VOLUME, clean
 from quantfold.session import fresh_dir
 from quantfold.sources.tables import Tables
 
@@ -38,11 +38,11 @@ def _scores(spark: SparkSession, data_dir: str, splits=("validation",),
             steps: DataFrame | None = None) -> DataFrame:
     """Served-model outputs in price units for sequences and forecast steps."""
     t = Tables(spark, data_dir)
-    feats = build_features(clean(spark, data_dir))
+    feats = build_features(clean(spark, data_dir, CLOSE_VOLUME))
     models = served_models(t).where("valid")
-    rows = mdl.scoring_rows(scale_features(feats))
+    rows = mdl.scoring_rows(scale_features(feats, close_range=True))
     scores = mdl.score_series(rows, models, splits, steps)
-    return mdl.forecast_dates(mdl.to_prices(scores, mdl.close_scalers(feats)))
+    return mdl.forecast_dates(mdl.to_prices(scores))
 
 
 def predict_validation(spark: SparkSession, data_dir: str) -> DataFrame:

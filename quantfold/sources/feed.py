@@ -79,27 +79,33 @@ def usable_rows(checked: DataFrame) -> DataFrame:
                     "price_date", *BAR_COLUMNS, "download_id", "fetched_at"))
 
 
-def newest_per_day(rows: DataFrame) -> DataFrame:
+def newest_per_day(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (ticker, date): the newest fetch, ties to the larger download.
 
     ``rows`` may mix new candidates with an existing clean table (whose rows
     carry their own ``download_id`` and ``fetched_at``); the result is the
-    same either way.
+    same either way.  Rows of one download and day are copies, so
+    (fetched_at, download_id, price_date) decides.  ``columns`` limits the
+    carried values to what the caller needs, which keeps unused columns out
+    of the scan (column pruning does not reach through the aggregate).
     """
     if "price_date" not in rows.columns:
         rows = rows.withColumn("price_date", F.lit(None).cast("timestamp"))
-    order = F.struct("fetched_at", "download_id", "price_date", "close",
-                     "open", "high", "low", "adj_close", "volume")
-    payload = F.struct(*BAR_COLUMNS, "download_id", "fetched_at")
+    keep = [c for c in (columns or CLEAN_COLUMNS) if c not in ("ticker", "date")]
+    order = F.struct("fetched_at", "download_id", "price_date")
     return (rows.groupBy("ticker", "date")
-            .agg(F.max_by(payload, order).alias("k"))
-            .select("ticker", "date", *[F.col(f"k.{c}").alias(c)
-                                        for c in BAR_COLUMNS + ["download_id", "fetched_at"]]))
+            .agg(F.max_by(F.struct(*keep), order).alias("k"))
+            .select("ticker", "date", *[F.col(f"k.{c}").alias(c) for c in keep]))
 
 
-def clean_bars(feed: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The clean daily bars table from raw feed rows and the download log."""
-    return newest_per_day(usable_rows(checked_feed(feed, downloads))).select(*CLEAN_COLUMNS)
+def clean_bars(feed: DataFrame, downloads: DataFrame,
+               columns: list[str] | None = None) -> DataFrame:
+    """The clean daily bars table from raw feed rows and the download log.
+
+    ``columns`` (default: all clean columns) selects the output columns.
+    """
+    cols = columns or CLEAN_COLUMNS
+    return newest_per_day(usable_rows(checked_feed(feed, downloads)), cols).select(*cols)
 
 
 def quarantine(feed: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -145,7 +151,7 @@ def run_ingest(spark: SparkSession, feed: DataFrame, downloads: DataFrame,
     existing = _read_if_exists(spark, bars_path)
     if existing is not None:
         candidates = candidates.unionByName(existing.select(*candidates.columns))
-    merged = newest_per_day(candidates).select(*CLEAN_COLUMNS)
+    merged = newest_per_day(candidates, CLEAN_COLUMNS).select(*CLEAN_COLUMNS)
     if existing is not None:
         merged = merged.checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(bars_path)

@@ -23,7 +23,7 @@ def _setup(spark, n=200):
     bar = bars(spark, {"A": list(np.cumsum(rng.normal(0, 1, n)) + 100),
                        "B": list(np.cumsum(rng.normal(0, 1, n + 30)) + 50)})
     feats = ind.build_features(bar)
-    scaled = ds.scale_features(feats)
+    scaled = ds.scale_features(feats, close_range=True)
     models = {t: lstm.LSTM.init(9, 6, 2, np.random.default_rng(i)) for i, t in enumerate("AB")}
     mdf = spark.createDataFrame([(t, 9, 6, 2, m.flat()) for t, m in models.items()], MODEL_SCHEMA)
     return feats, scaled, models, mdf
@@ -32,7 +32,7 @@ def _setup(spark, n=200):
 def test_validation_scores_match_numpy(spark):
     feats, scaled, models, mdf = _setup(spark)
     scores = mdl.score_series(mdl.scoring_rows(scaled), mdf, ("train", "validation"))
-    priced = mdl.to_prices(scores, mdl.close_scalers(feats)).toPandas()
+    priced = mdl.to_prices(scores).toPandas()
     rows = scaled.orderBy("ticker", "date").toPandas()
     raw = feats.orderBy("ticker", "date").toPandas()
     for t, grp in rows.groupby("ticker"):
