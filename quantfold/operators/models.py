@@ -167,12 +167,77 @@ def unscale_close(col: str) -> F.Column:
 
 def to_prices(scores: DataFrame) -> DataFrame:
     """Scaled outputs to price units with each series' close scaler."""
-    return (scores
-            .withColumn("predicted", unscale_close("scaled_pred"))
-            .withColumn("actual", unscale_close("scaled_actual"))
-            .withColumn("prev", unscale_close("scaled_prev")))
+    out = (scores
+           .withColumn("predicted", unscale_close("scaled_pred"))
+           .withColumn("actual", unscale_close("scaled_actual")))
+    if "scaled_prev" in scores.columns:
+        out = out.withColumn("prev", unscale_close("scaled_prev"))
+    return out
 
 
 def forecast_dates(frame: DataFrame) -> DataFrame:
     """Forecast rows carry the last date; map step k to its business date."""
     return frame.withColumn("date", add_business_days(F.col("date"), F.col("idx").cast("int")))
+
+
+BACKTEST_SCHEMA = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("origin", T.LongType()),
+    T.StructField("step", T.IntegerType()),
+    T.StructField("scaled_pred", T.DoubleType()),
+    T.StructField("scaled_actual", T.DoubleType()),
+    T.StructField("lo", T.DoubleType()),
+    T.StructField("hi", T.DoubleType()),
+])
+
+
+def recursive_backtest(rows: DataFrame, models: DataFrame, max_steps: int = 40,
+                       size: int = WINDOW_SIZE, test_size: float = 0.1) -> DataFrame:
+    """k-step recursive forecasts from every validation window, with the actuals.
+
+    From the window of validation sequence ``origin`` (rows origin ..
+    origin+59) the model is rolled forward as in serving: each prediction
+    replaces the close of a copy of the last row.  Step k predicts row
+    origin + 59 + k; steps past the end of the series are left out.  All
+    origins of a series advance together, one batched forward pass per step.
+    """
+    model_cols = models.select("ticker", "input_size", "hidden_size", "num_layers", "weights")
+
+    def per_series(row_pdf: pd.DataFrame, model_pdf: pd.DataFrame) -> pd.DataFrame:
+        model = _model_of(model_pdf)
+        empty = pd.DataFrame(columns=[f.name for f in BACKTEST_SCHEMA.fields])
+        if model is None or row_pdf.empty:
+            return empty
+        row_pdf = row_pdf.sort_values("i", kind="stable")
+        feats = row_pdf[FEATURES].to_numpy(dtype=np.float32)
+        view, targets = lstm.windows(feats, size)
+        m = len(targets)
+        cut = int(np.floor(m * (1.0 - test_size)))
+        origins = np.arange(cut, m)
+        if len(origins) == 0:
+            return empty
+        window = np.array(view[origins], dtype=np.float32)
+        out = []
+        n = len(feats)
+        for step in range(1, max_steps + 1):
+            pred = lstm.predict(model, window)
+            target = origins + size - 1 + step
+            ok = target < n
+            if not ok.any():
+                break
+            out.append(pd.DataFrame({
+                "ticker": row_pdf["ticker"].iloc[0], "origin": origins[ok].astype("int64"),
+                "step": step, "scaled_pred": pred[ok],
+                "scaled_actual": feats[target[ok], 0].astype("float64")}))
+            new_row = window[:, -1].copy()
+            new_row[:, 0] = pred
+            window = np.concatenate([window[:, 1:], new_row[:, None]], axis=1)
+        frame = pd.concat(out, ignore_index=True)
+        frame["lo"] = float(row_pdf["close_lo"].iloc[0])
+        frame["hi"] = float(row_pdf["close_hi"].iloc[0])
+        frame["step"] = frame["step"].astype("int32")
+        return frame
+
+    return (rows.groupBy("ticker")
+            .cogroup(model_cols.groupBy("ticker"))
+            .applyInPandas(per_series, BACKTEST_SCHEMA))

@@ -122,3 +122,31 @@ def series_status(spark: SparkSession, data_dir: str) -> DataFrame:
               .otherwise("ready"))
     return base.select("ticker", bars_n.alias("bars"), feats_n.alias("feature_rows"),
                        seqs.alias("sequences"), status.alias("status"))
+
+
+def data_freshness(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31",
+                   max_bar_age_days: int = 5) -> DataFrame:
+    """How current each catalogue ticker's data is, as of a date.
+
+    Per catalogue ticker: the newest successful unadjusted download (its
+    ticker normalized), the newest clean bar, their ages in days at
+    ``as_of``, and ``stale`` when there is no bar or the newest bar is older
+    than ``max_bar_age_days`` (or the series is delisted).  Serving should
+    refresh stale series before answering requests.
+    """
+    t = Tables(spark, data_dir)
+    fetches = (t.downloads.where((F.col("status") == "ok") & ~F.col("auto_adjust"))
+               .groupBy(F.upper(F.trim("ticker")).alias("ticker"))
+               .agg(F.max("fetched_at").alias("last_fetch")))
+    last_bar = (clean(spark, data_dir, ["ticker", "date"]).groupBy("ticker")
+                .agg(F.max("date").alias("last_bar")))
+    day = F.lit(as_of).cast("date")
+    bar_age = F.datediff(day, F.col("last_bar"))
+    fetch_day = F.to_date(F.col("last_fetch"))
+    return (t.symbols.select("ticker", "delisted_on")
+            .join(fetches, "ticker", "left").join(last_bar, "ticker", "left")
+            .select("ticker", "last_fetch", "last_bar",
+                    F.datediff(day, fetch_day).alias("fetch_age_days"),
+                    bar_age.alias("bar_age_days"),
+                    (F.col("last_bar").isNull() | (bar_age > max_bar_age_days)
+                     | F.col("delisted_on").isNotNull()).alias("stale")))

@@ -226,3 +226,25 @@ def export_forecast_documents(spark: SparkSession, data_dir: str,
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.format_report(forecast_summary(spark, data_dir))
+
+
+def horizon_backtest(spark: SparkSession, data_dir: str, max_steps: int = 40) -> DataFrame:
+    """Error of k-step recursive forecasts per served model and step k.
+
+    Every validation window is rolled forward up to ``max_steps`` steps the
+    way requests are answered, and each step is compared with the close
+    that followed.  Per ticker and step: n, RMSE and MAE in price units and
+    the mean absolute percentage error; this is the evidence behind the
+    low-reliability flag for long horizons.
+    """
+    t = Tables(spark, data_dir)
+    feats = build_features(clean(spark, data_dir, CLOSE_VOLUME))
+    rows = mdl.scoring_rows(scale_features(feats, close_range=True))
+    paths = mdl.to_prices(mdl.recursive_backtest(rows, served_models(t).where("valid"),
+                                                 max_steps))
+    e = F.col("predicted") - F.col("actual")
+    return (paths.groupBy("ticker", "step")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sqrt(F.avg(e * e)).alias("rmse"),
+                 F.avg(F.abs(e)).alias("mae"),
+                 F.avg(F.abs(F.try_divide(e, F.col("actual")))).alias("mape")))

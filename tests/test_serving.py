@@ -162,3 +162,17 @@ def test_format_report_fields(spark, sf01):
         pct = 100 * s["change"] / s["last_actual"]
         assert r.change_pct_text.endswith("%")
         assert math.isclose(float(r.change_pct_text[:-1]), pct, abs_tol=0.005001)
+
+
+def test_horizon_backtest_step_one_is_the_validation_error(spark, sf01, expected):
+    val, _ = expected
+    bt = serving.horizon_backtest(spark, sf01, max_steps=3).toPandas()
+    one = bt[bt.step == 1].set_index("ticker")
+    for t, g in val.groupby("ticker"):
+        e = g["predicted"] - g["actual"]
+        assert one.loc[t, "n"] == len(g)
+        assert math.isclose(one.loc[t, "mae"], float(e.abs().mean()), rel_tol=1e-3)
+        assert math.isclose(one.loc[t, "rmse"], float(np.sqrt((e ** 2).mean())), rel_tol=1e-3)
+    # each later step has one origin fewer (its target runs past the series end)
+    for t, g in bt.groupby("ticker"):
+        assert list(g.sort_values("step")["n"]) == [len(val[val.ticker == t]) - k for k in range(3)]
