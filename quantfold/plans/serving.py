@@ -4,6 +4,8 @@ The served model of a ticker is the stored model of its best search.  All
 requests are answered in one batch: models are scored once per ticker (up
 to the longest horizon asked for it) and the rows are then joined to the
 requests, so the hot ticker's many requests cost a join, not many model runs.
+Those joins are salted by request id, so the hot ticker's share of requests
+spreads over many join partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quantfold.functions.joins import salted_join
 from quantfold.operators import catalogue as cat
 from quantfold.operators import evaluation as ev
 from quantfold.operators import models as mdl
@@ -103,16 +106,13 @@ def _answered(spark: SparkSession, data_dir: str):
     steps = (requests.groupBy("ticker").agg(F.max("n_days").alias("steps"))
              .join(served_models(t).where("valid").select("ticker"), "ticker"))
     scores = _scores(spark, data_dir, ("validation",), steps)
-    with_model = requests.join(steps.select("ticker"), "ticker", "left_semi")
+    with_model = salted_join(requests, steps.select("ticker"), ["ticker"],
+                             salt_of="request_id")
     return t, with_model, scores
 
 
 def _expand_steps(requests: DataFrame) -> DataFrame:
-    """One row per request and forecast step 1..n_days.
-
-    Joining on (ticker, step) instead of ticker alone spreads the hot
-    ticker's requests over up to 40 keys before adaptive skew handling.
-    """
+    """One row per request and forecast step 1..n_days."""
     return requests.select("request_id", "ticker", "n_days",
                            F.explode(F.sequence(F.lit(1), F.col("n_days"))).alias("step"))
 
@@ -124,20 +124,21 @@ def _forecast_rows(scores: DataFrame) -> DataFrame:
 
 def serve_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, requests, scores = _answered(spark, data_dir)
-    return (_expand_steps(requests).join(_forecast_rows(scores), ["ticker", "step"])
+    return (salted_join(_expand_steps(requests), _forecast_rows(scores), ["ticker", "step"],
+                        salt_of="request_id")
             .select("request_id", "ticker", "step", "date", "predicted"))
 
 
 def visualize_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation actual and predicted closes for every chart request."""
     t = Tables(spark, data_dir)
-    charts = (t.forecast_requests.where(F.col("endpoint") == "visualize")
-              .select("request_id", "ticker")
-              .join(t.symbols.select("ticker", "name"), "ticker"))
+    charts = salted_join(t.forecast_requests.where(F.col("endpoint") == "visualize")
+                         .select("request_id", "ticker"),
+                         t.symbols.select("ticker", "name"), ["ticker"], salt_of="request_id")
     val = (_scores(spark, data_dir).where(F.col("kind") == "sequence")
            .select("ticker", "date", "actual", "predicted"))
-    return charts.join(val, "ticker").select("request_id", "ticker", "name", "date",
-                                             "actual", "predicted")
+    return salted_join(charts, val, ["ticker"], salt_of="request_id").select(
+        "request_id", "ticker", "name", "date", "actual", "predicted")
 
 
 def _last_actual(scores: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.when(
             F.col("kind") == "forecast",
             F.struct(F.col("idx").cast("int"), F.col("predicted"))))).alias("path"))
-    return (requests.join(per_ticker, "ticker")
+    return (salted_join(requests, per_ticker, ["ticker"], salt_of="request_id")
             .select("request_id", "ticker", "n_days", "last_actual",
                     F.col("path")[F.col("n_days")].alias("last_predicted"))
             .withColumn("change", F.col("last_predicted") - F.col("last_actual")))
@@ -183,7 +184,7 @@ def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.array(point("forecast", F.lit(0), "actual"))).otherwise(
         F.array().cast("array<struct<kind:string,step:int,date:date,value:double>>"))
     lines = scores.select("ticker", F.inline(F.concat(points, anchor)))
-    return (requests.join(lines, "ticker")
+    return (salted_join(requests, lines, ["ticker"], salt_of="request_id")
             .where(F.col("step") <= F.col("n_days"))
             .select("request_id", "kind", "date", "value"))
 
@@ -201,7 +202,8 @@ def forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     names = t.symbols.select("ticker", "name")
     iso = "yyyy-MM-dd"
     fc = F.filter("fc", lambda r: r["step"] <= F.col("n_days"))
-    return (requests.join(per_ticker, "ticker").join(names, "ticker", "left")
+    per_ticker = per_ticker.join(names, "ticker", "left")
+    return (salted_join(requests, per_ticker, ["ticker"], salt_of="request_id")
             .select("request_id", "ticker", "name", "n_days",
                     F.element_at(F.col("val"), -1)["actual"].alias("last_actual_price"),
                     F.transform(fc, lambda r: r["predicted"]).alias("future_predictions"),
