@@ -21,7 +21,7 @@ from quantfold.operators import tracking
 from quantfold.operators.datasets import scale_features
 from quantfold.operators.indicators import build_features
 from quantfold.plans.bars import CLOSE_VOLUME, clean
-from quantfold.session import fresh_dir
+from quantfold.session import checkpoint_root, fresh_dir
 from quantfold.sources.tables import Tables
 
 
@@ -105,7 +105,9 @@ def _answered(spark: SparkSession, data_dir: str):
     requests = answerable_requests(t)
     steps = (requests.groupBy("ticker").agg(F.max("n_days").alias("steps"))
              .join(served_models(t).where("valid").select("ticker"), "ticker"))
-    scores = _scores(spark, data_dir, ("validation",), steps)
+    # one scoring pass serves every answer and document; it is small (per ticker)
+    checkpoint_root(spark)
+    scores = _scores(spark, data_dir, ("validation",), steps).checkpoint(eager=True)
     with_model = salted_join(requests, steps.select("ticker"), ["ticker"],
                              salt_of="request_id")
     return t, with_model, scores
@@ -122,8 +124,18 @@ def _forecast_rows(scores: DataFrame) -> DataFrame:
         "ticker", F.col("idx").cast("int").alias("step"), "date", "predicted")
 
 
-def serve_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, requests, scores = _answered(spark, data_dir)
+def serve_forecasts(spark: SparkSession, data_dir: str,
+                    documents_path: str | None = None) -> DataFrame:
+    """Forecast rows of every valid request with a served model; documents written.
+
+    Requests are validated before any model work; each needed model is run
+    once per ticker.  One response document per answered request is written
+    as JSON lines to ``documents_path`` (default: a new folder below the
+    checkpoint folder).
+    """
+    t, requests, scores = _answered(spark, data_dir)
+    documents = _documents(t, requests, scores)
+    documents.write.mode("overwrite").json(documents_path or fresh_dir(spark, "responses"))
     return (salted_join(_expand_steps(requests), _forecast_rows(scores), ["ticker", "step"],
                         salt_of="request_id")
             .select("request_id", "ticker", "step", "date", "predicted"))
@@ -191,7 +203,10 @@ def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One response document per answered request with date-aligned arrays."""
-    t, requests, scores = _answered(spark, data_dir)
+    return _documents(*_answered(spark, data_dir))
+
+
+def _documents(t: Tables, requests: DataFrame, scores: DataFrame) -> DataFrame:
     per_ticker = scores.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.when(
             F.col("kind") == "sequence",
