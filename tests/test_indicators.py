@@ -111,3 +111,16 @@ def test_candles_and_calendar(spark):
     assert c == {dt.date(2024, 1, 5): "green", dt.date(2024, 1, 6): "red"}
     cal = {r["date"]: (r["day_of_week"], r["day_name"]) for r in ind.calendar(df).collect()}
     assert cal[dt.date(2024, 1, 6)] == (5, "Saturday")
+
+
+def test_shuffled_input_gives_identical_features(spark, sf01):
+    from quantfold.sources import feed as feedlib
+    from quantfold.sources.tables import Tables
+    t = Tables(spark, sf01)
+    base = ind.build_features(feedlib.clean_bars(t.bar_feed, t.downloads))
+    shuffled_feed = t.bar_feed.orderBy(F.rand(seed=11)).repartition(7)
+    shuffled_dl = t.downloads.orderBy(F.rand(seed=12)).repartition(3)
+    other = ind.build_features(feedlib.clean_bars(shuffled_feed, shuffled_dl))
+    a = sorted(tuple(r) for r in base.collect())
+    b = sorted(tuple(r) for r in other.collect())
+    assert a == b
