@@ -23,20 +23,3 @@ def norm_ticker(col: str | Column) -> Column:
 def nan_to_null(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.nanvl(c, F.lit(None).cast("double"))
-
-
-def is_number(col: str | Column) -> Column:
-    """True when a double is neither null nor NaN."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & ~F.isnan(c)
-
-
-def try_int(col: str | Column) -> Column:
-    """String to int, NULL when it does not parse."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("int")
-
-
-def try_double(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("double")

@@ -238,15 +238,17 @@ def windows(rows: np.ndarray, size: int, horizon: int = 1):
 
 
 def batched_mse(model: LSTM, x: np.ndarray, y: np.ndarray, batch_size: int) -> float:
-    """Unweighted mean of per-batch MSE, batches in order (a short last one counts fully)."""
+    """Unweighted mean of per-batch MSE, batches in order (a short last one counts fully).
+
+    Outputs do not depend on how windows are grouped, so the forward pass
+    runs in large chunks and only the averaging follows the batches.
+    """
     if len(y) == 0:
         return float("nan")
-    losses = []
-    for start in range(0, len(y), batch_size):
-        out = model.forward(np.ascontiguousarray(x[start:start + batch_size]))
-        err = out.astype(np.float64) - y[start:start + batch_size]
-        losses.append(float(np.mean(err * err)))
-    return float(np.mean(losses))
+    err = predict(model, x) - np.asarray(y, np.float64)
+    sq = err * err
+    means = [float(np.mean(sq[s:s + batch_size])) for s in range(0, len(sq), batch_size)]
+    return float(np.mean(means))
 
 
 def predict(model: LSTM, x: np.ndarray, batch_size: int = 512) -> np.ndarray:

@@ -78,6 +78,8 @@ def test_replayed_batch_has_no_second_effect(spark, sf01, scratch):
     again = sorted(tuple(r) for r in sbars.read_bars(spark, state).collect())
     assert first == again
     assert len(first) == feedlib.clean_bars(t.bar_feed, t.downloads).count()
+    compacted = sorted(tuple(r) for r in sbars.compact(spark, state, f"{scratch}/bars").collect())
+    assert compacted == first
 
 
 def test_stream_request_checks_with_late_rows(spark, odd, scratch):
