@@ -3,8 +3,8 @@
 Each query's SQL lives beside this module as ``{query}.sql``; shared steps
 (clean bars, the recursive RSI, features, latest metrics, the served search)
 are their own files and are prefixed as common table expressions when a
-query refers to them.  The SQL serves as an independent statement of each
-query's result for tests.
+query refers to them.  The SQL is an independent statement of each query's
+result, used by the tests.
 """
 
 from __future__ import annotations
@@ -57,5 +57,5 @@ def compose(name: str) -> str:
     return "WITH RECURSIVE " + ",\n".join(ctes) + "\nSELECT * FROM result"
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     return {name: compose(name) for name in QUERIES}

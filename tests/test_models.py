@@ -19,6 +19,7 @@ MODEL_SCHEMA = T.StructType([
 
 
 def _setup(spark, n=200):
+    # price series and model weights made up for the test
     rng = np.random.default_rng(11)
     bar = bars(spark, {"A": list(np.cumsum(rng.normal(0, 1, n)) + 100),
                        "B": list(np.cumsum(rng.normal(0, 1, n + 30)) + 50)})

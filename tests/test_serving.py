@@ -15,7 +15,7 @@ def _sig(z):
     return 1.0 / (1.0 + np.exp(-z))
 
 
-def reference_forward(weights: dict, hidden: int, layers: int, window: np.ndarray) -> float:
+def independent_forward(weights: dict, hidden: int, layers: int, window: np.ndarray) -> float:
     """One window through the stacked LSTM, step by step, in float64."""
     seq = window.astype(np.float64)
     for k in range(layers):
@@ -52,13 +52,13 @@ def expected(spark, sf01):
         cut = math.floor(mseq * 0.9)
         w = dict(m.weights)
         for idx in range(cut, mseq):
-            s = reference_forward(w, m.hidden_size, m.num_layers, scaled[idx:idx + 60])
+            s = independent_forward(w, m.hidden_size, m.num_layers, scaled[idx:idx + 60])
             t = idx + 60
             val_rows.append((m.ticker, f["date"].iloc[t], raw[t, 0], s * span + lo[0],
                              raw[t - 1, 0], float(scaled[t, 0]), s))
         window = scaled[n - 61:n - 1].copy()
         for step in range(1, 6):
-            s = reference_forward(w, m.hidden_size, m.num_layers, window)
+            s = independent_forward(w, m.hidden_size, m.num_layers, window)
             fc_rows.append((m.ticker, step, s * span + lo[0]))
             row = window[-1].copy()
             row[0] = s

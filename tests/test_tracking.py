@@ -69,6 +69,7 @@ def test_median_prune_matches_independent_replay(spark, sf01, odd):
 
 
 def test_median_prune_fires_on_a_bad_trial(spark):
+    # run records made up for the test
     t0 = dt.datetime(2024, 1, 1)
     runs, metrics = [], []
     for k in range(7):
