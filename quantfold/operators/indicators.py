@@ -100,11 +100,73 @@ def candles(bars: DataFrame) -> DataFrame:
 
 # --- Wilder RSI -----------------------------------------------------------
 #
-# The smoothing s_t = (1 - 1/n) s_{t-1} + x_t / n is a recursion over the
-# whole history of a series.  A trailing window only approximates it and
-# long flat stretches defeat any cut, so the exact value is computed by a
-# grouped pandas stage: one Arrow batch per series, bounded by the length of
-# its history, with the recursion run in compiled code.
+# The smoothing s_t = (1 - 1/n) s_{t-1} + x_t / n runs over the whole history
+# of a series; a trailing window only approximates it and long flat stretches
+# defeat any cut.  It is linear, so it is computed exactly in blocks of rows:
+# inside a block a discounted running sum (weights stay within r^-63), across
+# blocks a carry recursion over the block ends, which a series holds a few
+# hundred of at most.  The grouped pandas form below gives the same values and
+# serves as a cross-check.
+
+RSI_BLOCK = 64
+
+
+def with_rsi(frame: DataFrame, n: int = 14, col: str = "close", out: str = "rsi",
+             block: int = RSI_BLOCK) -> DataFrame:
+    """Append the exact Wilder RSI of ``col`` per ticker, keeping all columns.
+
+    NULL on the first n - 1 rows of a series; 100 when the smoothed losses
+    are 0.  Everything runs in the JVM over the ticker partitioning: a
+    running sum per block, the block-end sums of the series gathered once by
+    a whole-partition frame, and per row a fold of the carry over the
+    preceding blocks.  No join, no extra exchange.
+    """
+    a = 1.0 / n
+    r = 1.0 - a
+    w = series_window()
+    base = frame.select(
+        "*", (F.row_number().over(w) - 1).alias("_rn"),
+        F.coalesce(F.col(col) - F.lag(col).over(w), F.lit(0.0)).alias("_d"))
+    base = base.withColumn("_blk", F.floor(F.col("_rn") / block).cast("int")).withColumn(
+        "_pos", (F.col("_rn") % block).cast("int"))
+    wb = (Window.partitionBy("ticker", "_blk").orderBy("_rn")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    grow = F.pow(F.lit(r), -F.col("_pos"))
+    decay = F.lit(a) * F.pow(F.lit(r), F.col("_pos"))
+    local = base.select(
+        "*",
+        (decay * F.sum(F.greatest(F.col("_d"), F.lit(0.0)) * grow).over(wb)).alias("_lu"),
+        (decay * F.sum(F.greatest(-F.col("_d"), F.lit(0.0)) * grow).over(wb)).alias("_ld"))
+    whole = Window.partitionBy("ticker").rowsBetween(Window.unboundedPreceding,
+                                                     Window.unboundedFollowing)
+    is_end = F.col("_pos") == block - 1
+    ends = local.withColumn("_e", F.sort_array(F.collect_list(
+        F.when(is_end, F.struct("_blk", "_lu", "_ld"))).over(whole)))
+    r_block = r ** block
+    # the carry into a block: a fold over the earlier blocks' end sums, done
+    # on the block's first row and spread over the block by the block window
+    first_row = F.col("_pos") == 0
+    done = F.slice("_e", 1, F.col("_blk"))
+    def fold(field: str):
+        return lambda acc, e: acc * F.lit(r_block) + e[field]
+
+    carries = ends.select(
+        *[c for c in ends.columns if c != "_e"],
+        *[F.when(first_row, F.aggregate(done, F.lit(0.0), fold(k))).alias(f"_c{k}")
+          for k in ("_lu", "_ld")])
+    spread = carries.select(
+        *[c for c in carries.columns if not c.startswith("_c")],
+        *[F.first(f"_c{k}", ignorenulls=True).over(wb).alias(f"_c{k}") for k in ("_lu", "_ld")])
+
+    def smoothed(kind: str, loc: str):
+        return F.pow(F.lit(r), F.col("_pos") + 1) * F.col(f"_c{kind}") + F.col(loc)
+
+    up_s, down_s = smoothed("_lu", "_lu"), smoothed("_ld", "_ld")
+    value = (F.when(F.col("_rn") < n - 1, F.lit(None).cast("double"))
+             .when(down_s == 0, F.lit(100.0))
+             .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + up_s / down_s)))
+    return spread.select(*frame.columns, value.alias(out))
+
 
 def _wilder_rsi(close: np.ndarray, n: int) -> np.ndarray:
     d = np.diff(close, prepend=close[:1]) if len(close) else close
@@ -120,14 +182,9 @@ def _wilder_rsi(close: np.ndarray, n: int) -> np.ndarray:
     return rsi
 
 
-def with_rsi(frame: DataFrame, n: int = 14, col: str = "close",
-             out: str = "rsi") -> DataFrame:
-    """Append the exact Wilder RSI of ``col`` per ticker, keeping all columns.
-
-    NULL on the first n - 1 rows of a series; 100 when the smoothed losses
-    are 0.  The grouped stage hash-partitions by ticker, which later windows
-    over the same key reuse without another exchange.
-    """
+def with_rsi_grouped(frame: DataFrame, n: int = 14, col: str = "close",
+                     out: str = "rsi") -> DataFrame:
+    """The same RSI by a grouped pandas recursion, one Arrow batch per series."""
     schema = T.StructType(frame.schema.fields + [T.StructField(out, T.DoubleType())])
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -149,9 +206,9 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
 def indicator_frame(bars: DataFrame, annualize: bool = False) -> DataFrame:
     """All nine features per bar before warm-up rows are removed.
 
-    The JVM windows run first and the grouped RSI stage last, so the RSI
-    stage reuses the windows' partitioning by ticker: two exchanges in all
-    (the newest-row aggregate of the clean table and this one).
+    Every window shares the ticker partitioning, so features cost two
+    exchanges in all (the newest-row aggregate of the clean table and the
+    windows' one).
     """
     step1 = bars.select(
         "ticker", "date", "close",

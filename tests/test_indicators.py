@@ -60,6 +60,9 @@ def test_rsi_matches_pandas_ewm_and_bounds(spark):
     want[:13] = np.nan
     got = out["rsi"].to_numpy(dtype=float)
     assert np.allclose(got, want.to_numpy(), equal_nan=True, rtol=1e-10, atol=1e-10)
+    grouped = (ind.with_rsi_grouped(bars(spark, {"A": closes}).select("ticker", "date", "close"))
+               .orderBy("date").toPandas()["rsi"].to_numpy(dtype=float))
+    assert np.allclose(got, grouped, equal_nan=True, rtol=1e-10, atol=1e-10)
     valid = got[~np.isnan(got)]
     assert valid.min() >= 0 and valid.max() <= 100
 

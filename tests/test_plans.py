@@ -18,7 +18,9 @@ def plan_of(df) -> str:
 
 @pytest.mark.parametrize("job", [bars.daily_returns, bars.moving_averages,
                                  bars.return_volatility, bars.bollinger_bands,
-                                 bars.calendar_features, bars.candles, bars.head_bars])
+                                 bars.calendar_features, bars.candles, bars.head_bars,
+                                 bars.rsi_wilder, bars.build_features,
+                                 bars.latest_indicators])
 def test_indicator_paths_stay_in_the_jvm(spark, sf01, job):
     plan = plan_of(job(spark, sf01))
     assert "Pandas" not in plan and "EvalPython" not in plan
