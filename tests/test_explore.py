@@ -49,3 +49,14 @@ def test_notebook_variant_reports_every_ticker_and_saves_models(spark, scratch):
         model = lstm.LSTM.from_flat(dict(r.weights), 9, r.hidden_size, r.num_layers)
         assert model.hidden == 32 and model.num_layers == 1
         assert np.isfinite(model.forward(np.zeros((1, 60, 9), np.float32))).all()
+
+
+def test_notebook_evaluation_columns_are_consistent(spark, scratch):
+    from tests.conftest import data_root
+    small = os.path.join(data_root(), "sf0.001")
+    out = training.notebook_train_fixed(spark, small, seed=3, out_dir=scratch).toPandas()
+    ok = out[out.status == "OK"]
+    assert len(ok) >= 1
+    assert ((ok.train_mae <= ok.train_rmse + 1e-12) & (ok.val_mae <= ok.val_rmse + 1e-12)).all()
+    assert ok.val_direction_level.between(0, 1).all()
+    assert ok.val_direction_change.between(0, 1).all()
