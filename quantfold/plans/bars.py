@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantfold.operators import indicators as ind
@@ -76,7 +76,7 @@ def trailing_period_of(bars: DataFrame, period: str = "max",
     as_of_col = F.lit(as_of).cast("date")
     upto = bars.where(F.col("date") <= as_of_col)
     if period in PERIOD_BARS:
-        rank = F.row_number().over(ind.Window.partitionBy("ticker").orderBy(F.col("date").desc()))
+        rank = F.row_number().over(Window.partitionBy("ticker").orderBy(F.col("date").desc()))
         return upto.withColumn("_r", rank).where(F.col("_r") <= PERIOD_BARS[period]).drop("_r")
     if period in PERIOD_MONTHS:
         return upto.where(F.col("date") > F.add_months(as_of_col, -PERIOD_MONTHS[period]))

@@ -127,3 +127,23 @@ def test_shuffled_input_gives_identical_features(spark, sf01):
     a = sorted(tuple(r) for r in base.collect())
     b = sorted(tuple(r) for r in other.collect())
     assert a == b
+
+
+@pytest.mark.parametrize("period", ["1d", "5d", "1mo", "1y", "5y", "max"])
+def test_trailing_periods(spark, sf01, period):
+    from quantfold.plans import bars as bar_jobs
+    as_of = "2024-03-31"
+    got = bar_jobs.trailing_period(spark, sf01, period, as_of).toPandas()
+    clean = bar_jobs.clean(spark, sf01).toPandas()
+    clean = clean[clean.date <= dt.date(2024, 3, 31)]
+    if period in ("1d", "5d"):
+        k = int(period[0])
+        want = clean.sort_values("date").groupby("ticker").tail(k)
+    elif period == "max":
+        want = clean
+    else:
+        months = {"1mo": 1, "1y": 12, "5y": 60}[period]
+        start = (pd.Timestamp(as_of) - pd.DateOffset(months=months)).date()
+        want = clean[clean.date > start]
+    key = ["ticker", "date"]
+    assert got.sort_values(key)[key].values.tolist() == want.sort_values(key)[key].values.tolist()
