@@ -29,6 +29,7 @@ def clean(spark: SparkSession, data_dir: str, columns: list[str] | None = None)
 
 
 def features(spark: SparkSession, data_dir: str, annualize: bool = False) -> DataFrame:
+    """The feature rows of a data folder (clean bars through the nine features)."""
     return ind.build_features(clean(spark, data_dir, CLOSE_VOLUME), annualize)
 
 
@@ -49,20 +50,24 @@ def ingest_bar_downloads(spark: SparkSession, data_dir: str,
 
 
 def normalize_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows typed and flat: normalized ticker, UTC date, NaN as NULL; none dropped."""
     return feedlib.normalize_bar_feed(read_table(spark, data_dir, "bar_feed"))
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows failing validation, with the first failed rule and the number of copies."""
     t = Tables(spark, data_dir)
     return feedlib.quarantine(t.bar_feed, t.downloads)
 
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days whose close differs between downloads, with first and final close."""
     t = Tables(spark, data_dir)
     return feedlib.bar_revisions(t.bar_feed, t.downloads)
 
 
 def bars_from_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in daily OHLCV bars per supplier from order lines."""
     return bars_from_lines(spark.read.parquet(f"{data_dir.rstrip('/')}/lineitem.parquet"))
 
 
@@ -87,67 +92,83 @@ def trailing_period_of(bars: DataFrame, period: str = "max",
 
 def trailing_period(spark: SparkSession, data_dir: str, period: str = "max",
                     as_of: str = "2024-12-31") -> DataFrame:
+    """Each series' clean bars within a named trailing period ending at ``as_of``."""
     return trailing_period_of(clean(spark, data_dir), period, as_of).select(
         "ticker", "date", "open", "high", "low", "close", "adj_close", "volume")
 
 
 def head_bars(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first n clean bars of every series, ranked in date order."""
     return profile.head(clean(spark, data_dir, OHLCV), n)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday number (Monday 0), month and weekday name of each clean bar."""
     return ind.calendar(clean(spark, data_dir, ["ticker", "date"]))
 
 
 def candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candlestick rows with a green/red direction per clean bar."""
     return ind.candles(clean(spark, data_dir, OHLCV))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple return of each clean bar against the previous bar of its series."""
     return ind.daily_returns(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 20- and 50-row moving averages of the close (full windows only)."""
     return ind.moving_averages(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling 20-row sample deviation of returns, raw and annualized."""
     return ind.return_volatility(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-row Bollinger bands of the close, two sample deviations wide."""
     return ind.bollinger(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Wilder RSI (window 14) of the close per series."""
     return ind.rsi(clean(spark, data_dir, CLOSE_VOLUME))
 
 
 def build_features(spark: SparkSession, data_dir: str, annualize: bool = False) -> DataFrame:
+    """The nine model features per clean bar, warm-up and incomplete rows removed."""
     return features(spark, data_dir, annualize)
 
 
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest close, return, averages, volatility and RSI of every series."""
     return ind.latest_indicators(features(spark, data_dir))
 
 
 def next_close_target(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """Feature rows labelled with the close k rows later."""
     return ind.next_close_target(features(spark, data_dir), k)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per raw column and series, over all feed rows."""
     return profile.null_counts(read_table(spark, data_dir, "bar_feed"))
 
 
 def describe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, std, min, exact quartiles and max per series and column."""
     return profile.describe(clean(spark, data_dir, OHLCV))
 
 
 def return_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of each series' daily returns."""
     return profile.return_histogram(ind.daily_returns(clean(spark, data_dir, CLOSE_VOLUME)), bins)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate return quantiles per series from a mergeable sketch."""
     return profile.approx_quantiles(ind.daily_returns(clean(spark, data_dir, CLOSE_VOLUME)))
 
 

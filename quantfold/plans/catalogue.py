@@ -14,75 +14,90 @@ from quantfold.sources.tables import Tables
 
 
 def list_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instrument catalogue offered to forecast clients."""
     return cat.list_instruments(Tables(spark, data_dir).symbols)
 
 
 def unmatched_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers present only in the feed or only in the catalogue."""
     t = Tables(spark, data_dir)
     return cat.unmatched_tickers(t.symbols, clean(spark, data_dir, ["ticker", "date"]))
 
 
 def safe_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File-safe ticker names and whether two tickers share one."""
     return cat.safe_names(Tables(spark, data_dir).symbols)
 
 
 def experiment_names(spark: SparkSession, data_dir: str, base: str = "price_lstm") -> DataFrame:
+    """Each catalogue ticker's experiment name and whether it exists yet."""
     t = Tables(spark, data_dir)
     return tracking.experiment_names(t.symbols, t.runs, base)
 
 
 def check_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every logged forecast request (unknown ticker, horizon limits)."""
     t = Tables(spark, data_dir)
     return cat.check_requests(t.forecast_requests, t.symbols)
 
 
 def bars_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest indicators with the catalogue name and a catalogue flag."""
     t = Tables(spark, data_dir)
     latest = ind.latest_indicators(ind.build_features(clean(spark, data_dir, CLOSE_VOLUME)))
     return cat.bars_with_names(latest, t.symbols)
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which catalogue tickers still need a search after a stopped job."""
     t = Tables(spark, data_dir)
     return tracking.resume_plan(t.symbols, t.runs)
 
 
 def runs_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tracked run with its params and latest standard metrics."""
     t = Tables(spark, data_dir)
     return tracking.runs_wide(t.runs, t.run_metrics)
 
 
 def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search, the finished trial with the lowest last-epoch validation loss."""
     t = Tables(spark, data_dir)
     return tracking.best_trial(t.runs, t.run_metrics)
 
 
 def best_parent_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue ticker, the search whose model is served."""
     t = Tables(spark, data_dir)
     return tracking.best_parent_run(t.symbols, t.runs, t.run_metrics)
 
 
 def best_params(spark: SparkSession, data_dir: str, pick: str = "latest") -> DataFrame:
+    """Typed best hyper-parameters and recorded scores of one search per ticker."""
     t = Tables(spark, data_dir)
     return tracking.best_params(t.symbols, t.runs, t.run_metrics, pick)
 
 
 def loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation loss per run and epoch."""
     return tracking.loss_curves(Tables(spark, data_dir).run_metrics)
 
 
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last train and validation loss of each ticker's served search, or FAILED."""
     t = Tables(spark, data_dir)
     return tracking.training_summary(t.symbols, t.runs, t.run_metrics)
 
 
 def trial_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wall time of every finished run with its size parameters."""
     t = Tables(spark, data_dir)
     return tracking.trial_durations(t.runs, t.run_metrics)
 
 
 def median_prune(spark: SparkSession, data_dir: str, warmup: int = 5,
                  startup: int = 5) -> DataFrame:
+    """Replay of median early stopping over the logged trial curves."""
     t = Tables(spark, data_dir)
     return tracking.median_prune(t.runs, t.run_metrics, warmup, startup)
 

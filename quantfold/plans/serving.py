@@ -33,6 +33,7 @@ def served_models(t: Tables) -> DataFrame:
 
 
 def load_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served model of every catalogue ticker and whether its weights are well formed."""
     return served_models(Tables(spark, data_dir)).select(
         "ticker", "run_id", "hidden_size", "num_layers", "valid")
 
@@ -49,16 +50,19 @@ def _scores(spark: SparkSession, data_dir: str, splits=("validation",),
 
 
 def predict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated actual and predicted closes of each served model on validation."""
     return (_scores(spark, data_dir).where(F.col("kind") == "sequence")
             .select("ticker", "date", "actual", "predicted"))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MSE, RMSE, MAE and R-squared of each served model per split."""
     scores = _scores(spark, data_dir, ("train", "validation")).where(F.col("kind") == "sequence")
     return ev.regression_metrics(scores, ["ticker", "split"])
 
 
 def directional_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of validation rows whose predicted and actual signs agree."""
     scores = _scores(spark, data_dir).where(F.col("kind") == "sequence")
     return ev.directional_accuracy(scores)
 
@@ -81,6 +85,7 @@ def validation_epoch_loss(spark: SparkSession, data_dir: str,
 
 
 def forecast_n_days(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """n business-day recursive forecasts of every served model."""
     if not 1 <= n <= cat.MAX_HORIZON:
         raise ValueError("n must be between 1 and 40")
     t = Tables(spark, data_dir)
@@ -242,6 +247,7 @@ def export_forecast_documents(spark: SparkSession, data_dir: str,
 
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human-readable dollar and percentage fields of the forecast summaries."""
     return ev.format_report(forecast_summary(spark, data_dir))
 
 

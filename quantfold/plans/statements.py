@@ -58,4 +58,5 @@ def compose(name: str) -> str:
 
 
 def sql_statements() -> dict[str, str]:
+    """Full SQL of every query that has a statement, by query name."""
     return {name: compose(name) for name in QUERIES}
