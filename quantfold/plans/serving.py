@@ -113,9 +113,10 @@ def _answered(spark: SparkSession, data_dir: str):
     # one scoring pass serves every answer and document; it is small (per ticker)
     checkpoint_root(spark)
     scores = _scores(spark, data_dir, ("validation",), steps).checkpoint(eager=True)
-    with_model = salted_join(requests, steps.select("ticker"), ["ticker"],
-                             salt_of="request_id")
-    return t, with_model, scores
+    # answered: the ticker's model produced a forecast (it has a seed window)
+    forecast_tickers = scores.where(F.col("kind") == "forecast").select("ticker").distinct()
+    answered = salted_join(requests, forecast_tickers, ["ticker"], salt_of="request_id")
+    return t, answered, scores
 
 
 def _expand_steps(requests: DataFrame) -> DataFrame:
@@ -225,7 +226,7 @@ def _documents(t: Tables, requests: DataFrame, scores: DataFrame) -> DataFrame:
     per_ticker = per_ticker.join(names, "ticker", "left")
     return (salted_join(requests, per_ticker, ["ticker"], salt_of="request_id")
             .select("request_id", "ticker", "name", "n_days",
-                    F.element_at(F.col("val"), -1)["actual"].alias("last_actual_price"),
+                    F.try_element_at(F.col("val"), F.lit(-1))["actual"].alias("last_actual_price"),
                     F.transform(fc, lambda r: r["predicted"]).alias("future_predictions"),
                     F.transform(fc, lambda r: F.date_format(r["date"], iso)).alias("future_dates"),
                     F.transform("val", lambda r: r["actual"]).alias("val_actuals"),
