@@ -23,5 +23,5 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     col = salt_of or keys[0]
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(col)), F.lit(salts)))
     salted_small = small.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
