@@ -37,9 +37,13 @@ def independent_forward(weights: dict, hidden: int, layers: int, window: np.ndar
 
 @pytest.fixture(scope="module")
 def expected(spark, sf01):
+    return by_hand(spark, sf01)
+
+
+def by_hand(spark, data_dir):
     """Validation predictions and 5-step forecasts of every served model, by hand."""
-    models = serving.served_models(serving.Tables(spark, sf01)).where("valid").toPandas()
-    feats = bar_jobs.build_features(spark, sf01).toPandas().sort_values(["ticker", "date"])
+    models = serving.served_models(serving.Tables(spark, data_dir)).where("valid").toPandas()
+    feats = bar_jobs.build_features(spark, data_dir).toPandas().sort_values(["ticker", "date"])
     val_rows, fc_rows = [], []
     for m in models.itertuples():
         f = feats[feats.ticker == m.ticker]
@@ -176,3 +180,12 @@ def test_horizon_backtest_step_one_is_the_validation_error(spark, sf01, expected
     # each later step has one origin fewer (its target runs past the series end)
     for t, g in bt.groupby("ticker"):
         assert list(g.sort_values("step")["n"]) == [len(val[val.ticker == t]) - k for k in range(3)]
+
+
+def test_scores_on_dirty_input(spark, odd):
+    val, fc = by_hand(spark, odd)
+    got = serving.predict_validation(spark, odd).toPandas().sort_values(["ticker", "date"])
+    assert len(got) == len(val)
+    assert np.allclose(got["predicted"], val["predicted"], rtol=1e-4, atol=1e-4)
+    fgot = serving.forecast_n_days(spark, odd, 5).toPandas().sort_values(["ticker", "step"])
+    assert np.allclose(fgot["predicted"].to_numpy(), fc["predicted"].to_numpy(), rtol=1e-4)
