@@ -87,20 +87,33 @@ def _waves(text: np.ndarray, symbol: int, positions: np.ndarray, common: np.ndar
     return np.concatenate(out), np.concatenate(prefixes)
 
 
-def common_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-    """Length of the common prefix of suffixes ``a`` and ``b``, up to ``most``."""
-    out, live, n = np.zeros(len(a), np.int32), np.arange(len(a)), len(text)
-    for k in range(most):
-        x, y = a[live] + k, b[live] + k
-        inside = (x < n) & (y < n)
-        live = live[inside][text[x[inside]] == text[y[inside]]]
-        if not len(live):
-            break
-        out[live] += 1
+def packed(text: np.ndarray) -> np.ndarray:
+    """Four symbols below 65,536 from every place on as one number; zeros follow the end."""
+    long = np.concatenate([text, np.zeros(3, text.dtype)]).astype(np.uint64)
+    n = len(text)
+    return long[:n] | long[1:n + 1] << np.uint64(16) | long[2:n + 2] << np.uint64(32) | long[3:n + 3] << np.uint64(48)
+
+
+def common_prefix(fours: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """Length of the common prefix of two different suffixes each, up to about ``most``; the text is ``packed``."""
+    out, live, n = np.zeros(len(a), np.int32), np.arange(len(a)), len(fours)
+    x, y, done = a.astype(np.int64), b.astype(np.int64), 0
+    while len(live) and done <= most:
+        # past the end of the shorter suffix nothing is equal
+        left = n - np.maximum(x, y)
+        differ = fours[np.minimum(x, n - 1)] ^ fours[np.minimum(y, n - 1)]
+        equal = (differ == 0) & (left > 4)
+        stop = ~equal
+        d = differ[stop]
+        zeros = np.where(d == 0, 4, ((d & np.uint64(0xFFFF)) == 0).astype(np.int32)
+                         * (1 + ((d & np.uint64(0xFFFFFFFF)) == 0) + ((d & np.uint64(0xFFFFFFFFFFFF)) == 0)))
+        out[live[stop]] = done + np.minimum(zeros, np.maximum(left[stop], 0))
+        live, x, y, done = live[equal], x[equal] + 4, y[equal] + 4, done + 4
+    out[live] = done
     return out
 
 
-def induce(text: np.ndarray, rises: np.ndarray, seeds: np.ndarray, seed_common: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def induce(text: np.ndarray, fours: np.ndarray, rises: np.ndarray, seeds: np.ndarray, seed_common: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """All suffixes in order with common prefixes, from its sorted seeds.
 
     ``rises`` tells the suffixes that are smaller than the next one; seeds are those
@@ -115,7 +128,7 @@ def induce(text: np.ndarray, rises: np.ndarray, seeds: np.ndarray, seed_common:
         if not len(a) or not len(b):
             return np.concatenate([a, b]), np.concatenate([x, y])
         y = y.copy()
-        y[0] = common_prefix(text, a[-1:], b[:1], 1 << 12)[0]
+        y[0] = common_prefix(fours, a[-1:], b[:1], 1 << 12)[0]
         return np.concatenate([a, b]), np.concatenate([x, y])
 
     for k, symbol in enumerate(symbols):
@@ -129,7 +142,7 @@ def induce(text: np.ndarray, rises: np.ndarray, seeds: np.ndarray, seed_common:
     for symbol in reversed(symbols):
         up, common = _waves(text, symbol, *queue.pop(symbol), rises)
         if text[-1] == symbol:
-            up, common = np.append(up, last), np.append(common, common_prefix(text, up[-1:], last, 1)[:1] if len(up) else 0)
+            up, common = np.append(up, last), np.append(common, common_prefix(fours, up[-1:], last, 1)[:1] if len(up) else 0)
         down, down_common = falling.pop(symbol)
         # the falling suffixes from the largest to the smallest
         turned = np.append(0, down_common[:0:-1]).astype(np.int32)[:len(down)]
@@ -166,13 +179,14 @@ def suffix_array(text: np.ndarray, depth: int, limit: int = QUEUE_BYTES, in_memo
     """
     turns = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
     up = np.append(text[turns[1:]] > text[turns[:-1]], True)
+    fours = packed(text)
     rises = np.repeat(up, np.diff(np.append(turns, len(text))))
     seeds = np.flatnonzero(rises[1:] & ~rises[:-1]) + 1
     if not len(seeds):
         order = _doubled(text)
-        return order, np.append(0, common_prefix(text, order[:-1], order[1:], depth)).astype(np.int32)
+        return order, np.append(0, common_prefix(fours, order[:-1], order[1:], depth)).astype(np.int32)
     first = seeds[np.argsort(text[seeds], kind="stable")]
-    order, _ = induce(text, rises, first, np.zeros(len(first), np.int32), limit)
+    order, _ = induce(text, fours, rises, first, np.zeros(len(first), np.int32), limit)
     is_seed = np.zeros(len(text), bool)
     is_seed[seeds] = True
     order = order[is_seed[order]]
@@ -201,5 +215,5 @@ def suffix_array(text: np.ndarray, depth: int, limit: int = QUEUE_BYTES, in_memo
             spelled = np.stack([names // DIGIT ** k % DIGIT for k in reversed(range(digits))], 1).ravel()
             inner, _ = suffix_array(np.append(spelled + 1, 0), 1, limit, in_memory)
             order = seeds[inner[(inner % digits == 0) & (inner < len(spelled))] // digits]
-    common = np.append(0, common_prefix(text, order[:-1], order[1:], depth))
-    return induce(text, rises, order, common, limit)
+    common = np.append(0, common_prefix(fours, order[:-1], order[1:], depth))
+    return induce(text, fours, rises, order, common, limit)
