@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,12 @@ from quantfold.llm.spans import Texts, mix, packs, window_texts, windows
 from quantfold.session import fresh_dir
 
 SIGNATURE_BITS = 2048
-# Shingles more common than this share of all count as frequent; so at most 131,072 are.
-FREQUENT_SHARE = 2.0 ** -17
-PACK_COPIES = 8
+# Shingles that make up more than this share of all count as frequent; so fewer than 1,048,576 do.
+FREQUENT_SHARE = 2.0 ** -20
+# Shingles are first counted in lots of this many; a rarer one in each lot cannot be frequent in all.
+LOT, LOT_COPIES = 1 << 22, 3
+# Up to so many ids are sent to every task to pick documents; beyond that they are joined.
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -54,24 +57,33 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and counts of the most common shingles; they only decide an order, never a result."""
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(parts), return_counts=True)
+        common = counts >= LOT_COPIES
+        # the last row only carries the number of shingles
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.append(hashes[common].view(np.int64), 0)), pa.array(np.append(counts[common], 0)),
+             pa.array(np.append(np.zeros(common.sum(), np.int64), counts.sum()))], ["shingle", "n", "total"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
         for _, texts in packs(batches):
-            hashes, owner, _ = shingle_sets(texts, size)
-            hashes, counts = np.unique(distinct_shingles(hashes, owner)[0], return_counts=True)
-            common = counts >= PACK_COPIES
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(hashes[common].view(np.int64), 0)),
-                                              pa.array(np.append(counts[common], 0)),
-                                              pa.array(np.append(np.zeros(common.sum(), np.int64), counts.sum()))], ["shingle", "n", "total"])
+            waiting.append(distinct_shingles(*shingle_sets(texts, size)[:2])[0])
+            if sum(map(len, waiting)) >= LOT:
+                yield counted(waiting)
+                waiting = []
+        if waiting:
+            yield counted(waiting)
 
     found = (docs.select("text").mapInArrow(run, "shingle long, n long, total long")
              .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
     total = found.agg(F.sum("total")).first()[0] or 0
-    rows = found.where(F.col("n") > max(PACK_COPIES, total * FREQUENT_SHARE)).select("shingle", "n").toArrow().sort_by("shingle")
+    rows = found.where(F.col("n") > max(LOT_COPIES, total * FREQUENT_SHARE)).select("shingle", "n").toArrow().sort_by("shingle")
     return rows["shingle"].to_numpy(), rows["n"].to_numpy()
 
 
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its set's size and id, and the rarest shingles.
+    """Per document its set's size and id, a bitmap of the hashed set, and the rarest shingles.
 
     Two sets that are similar enough share one of their rarest shingles when each
     lists its size, less the least overlap that a partner needs, plus one.
@@ -91,54 +103,63 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             length = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
             place = np.arange(len(hashes)) - (np.cumsum(n) - n)[owner]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), pa.array(set_ids(hashes, n)),
-                 _lists(hashes[place < length[owner]].view(np.int64), length)], ["doc_id", "n_shingles", "set_id", "rare"])
+                [batch.column("doc_id"), pa.array(n), pa.array(set_ids(hashes, n)), signatures(hashes, owner, n_texts),
+                 _lists(hashes[place < length[owner]].view(np.int64), length)], ["doc_id", "n_shingles", "set_id", "bits", "rare"])
+
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, bits binary, rare array<long>")
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, rare array<long>")
+
+def signatures(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> pa.Array:
+    """A bitmap of each text's hashed shingles."""
+    bits = np.zeros((n_texts, SIGNATURE_BITS), bool)
+    bits[owner, (hashes % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
+    return pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary())
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Each document's whole set, sorted, with a bitmap of its hashed elements."""
+    """Each document's whole set, sorted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in packs(batches):
             hashes, owner, n_texts = shingle_sets(texts, size)
             hashes, owner = distinct_shingles(hashes, owner)
             n = np.bincount(owner, minlength=n_texts)
-            bits = np.zeros((n_texts, SIGNATURE_BITS), bool)
-            bits[owner, (hashes % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
             yield pa.RecordBatch.from_arrays(
-                [pa.array(set_ids(hashes, n)), pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary()),
-                 pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(n)[:-1])], pa.binary())],
-                ["set_id", "bits", "shingles"])
+                [pa.array(set_ids(hashes, n)), pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(n)[:-1])], pa.binary())],
+                ["set_id", "shingles"])
+
+    return docs.select("text").mapInArrow(run, "set_id long, shingles binary")
 
-    return docs.select("text").mapInArrow(run, "set_id long, bits binary, shingles binary")
 
+def enough(both: int, a: int, b: int, percent: int) -> bool:
+    """Whether sets of sizes ``a`` and ``b`` with ``both`` common elements are similar enough."""
+    return 100 * both >= percent * (a + b - both)
 
-def similar(a: np.ndarray, b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets reach the similarity; the bitmaps first bound their overlap from above."""
-    bound = min(len(a) - int(np.bitwise_count(bits_a & ~bits_b).sum()), len(b) - int(np.bitwise_count(bits_b & ~bits_a).sum()))
-    if 100 * bound < percent * (len(a) + len(b) - bound):
-        return False
+
+def may_be_similar(bits_a: np.ndarray, bits_b: np.ndarray, a: int, b: int, percent: int) -> bool:
+    """Whether the bitmaps leave room for enough common elements: a bit set on one side only stands for one that is not."""
+    return enough(min(a - int(np.bitwise_count(bits_a & ~bits_b).sum()), b - int(np.bitwise_count(bits_b & ~bits_a).sum())), a, b, percent)
+
+
+def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets are similar enough."""
     if len(a) > len(b):
         a, b = b, a
-    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-    both = int((b[at] == a).sum())
-    return 100 * both >= percent * (len(a) + len(b) - both)
+    return enough(int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()), len(a), len(b), percent)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar."""
+def judged(pairs: DataFrame, sets: DataFrame, value: str, test: Callable[..., bool]) -> DataFrame:
+    """The pairs (a, b) of set ids whose values in ``sets`` pass a test."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = {name: batch.column(name) for name in ("bits_a", "bits_b", "shingles_a", "shingles_b")}
-            view = lambda name, k, kind: np.frombuffer(x[name][k].as_buffer(), kind)
-            keep = [similar(view("shingles_a", k, np.uint64), view("shingles_b", k, np.uint64),
-                            view("bits_a", k, np.uint64), view("bits_b", k, np.uint64), percent) for k in range(batch.num_rows)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            x, y = batch.column("value_a"), batch.column("value_b")
+            n, m = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+            keep = [test(np.frombuffer(x[k].as_buffer(), np.uint64), np.frombuffer(y[k].as_buffer(), np.uint64), int(n[k]), int(m[k]))
+                    for k in range(batch.num_rows)]
+            yield batch.select(["a", "b", "n_a", "n_b"]).filter(pa.array(keep, pa.bool_()))
 
-    one = sets.selectExpr("set_id as a", "bits as bits_a", "shingles as shingles_a")
-    two = sets.selectExpr("set_id as b", "bits as bits_b", "shingles as shingles_b")
-    return pairs.select("a", "b").join(one, "a").join(two, "b").mapInArrow(run, "a long, b long")
+    return (pairs.join(sets.selectExpr("set_id as a", f"{value} as value_a"), "a")
+            .join(sets.selectExpr("set_id as b", f"{value} as value_b"), "b")
+            .mapInArrow(run, "a long, b long, n_a long, n_b long"))
 
 
 def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_rounds: int = 2) -> DataFrame:
@@ -162,15 +183,21 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
         return spark.read.schema(frame.schema).parquet(f"{work}/{name}")
 
     rows = stored(prefixes(docs, size, percent), "prefixes")
-    heads = rows.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("head"))
+    heads = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("head"), F.first("bits").alias("bits")), "heads")
     postings = (rows.where("n_shingles > 0").select("set_id", "n_shingles", F.explode("rare").alias("shingle")))
     shared = postings.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
     # a band's sizes differ by less than the similarity allows, so partners are in one band or in neighbours
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / float(np.log(100 / percent))).cast("int")
     tiles = stored(postings.join(shared.select("shingle"), "shingle", "left_semi").distinct()
                    .withColumn("tile", F.explode(F.array(band, band + 1))), "tiles")
-    wanted = tiles.select("set_id").distinct().join(heads, "set_id").select(F.col("head").alias("doc_id")).distinct()
-    sets = stored(full_sets(docs.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["set_id"]), "sets")
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        wanted = (pairs.selectExpr("a as set_id").union(pairs.selectExpr("b")).distinct()
+                  .join(heads, "set_id").select(F.col("head").alias("doc_id")).distinct())
+        if wanted.count() <= BROADCAST_IDS:
+            wanted = F.broadcast(wanted)
+        return full_sets(docs.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["set_id"])
 
     links, done, roots = None, None, None
     for turn in range(leader_rounds + 1):
@@ -189,16 +216,20 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
                 members.toDF(*["other" if c == "set_id" else "other_n" if c == "n_shingles" else "other_root" if c == "root" else c
                                for c in members.columns]), ["shingle", "tile"])
         pairs = (pairs.where(f"root <> other_root and 100 * least(n_shingles, other_n) >= {percent} * greatest(n_shingles, other_n)")
-                 .selectExpr("least(set_id, other) as a", "greatest(set_id, other) as b").distinct())
+                 .selectExpr("least(set_id, other) as a", "greatest(set_id, other) as b",
+                             "if(set_id < other, n_shingles, other_n) as n_a", "if(set_id < other, other_n, n_shingles) as n_b").distinct())
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")
         pairs = stored(pairs, f"pairs-{turn}")
-        found = stored(verified(pairs, sets, percent), f"links-{turn}")
+        maybe = stored(judged(pairs, heads, "bits", lambda a, b, n, m: may_be_similar(a, b, n, m, percent)), f"maybe-{turn}")
+        sets = stored(sets_of(maybe), f"sets-{turn}")
+        found = stored(judged(maybe, sets, "shingles", lambda a, b, n, m: are_similar(a, b, percent)), f"links-{turn}").select("a", "b")
+        pairs = pairs.select("a", "b")
         done = pairs if done is None else done.union(pairs)
         links = found if links is None else links.union(found)
         roots = connected(links)
 
-    grouped = heads.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    grouped = heads.drop("bits").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = grouped.groupBy("root").agg(F.min("head").alias("component_id"))
     return (rows.select("doc_id", "n_shingles", "set_id").join(grouped.join(least, "root").select("set_id", "component_id"), "set_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
