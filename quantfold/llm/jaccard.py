@@ -20,6 +20,8 @@ FREQUENT_SHARE = 2.0 ** -20
 LOT, LOT_COPIES = 1 << 22, 3
 # Up to so many ids are sent to every task to pick documents; beyond that they are joined.
 BROADCAST_IDS = 1_000_000
+# A tile of more than LARGE_TILE sets compares them with several leaders at once.
+LARGE_TILE, LEADERS = 32, 6
 
 
 def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -162,13 +164,13 @@ def judged(pairs: DataFrame, sets: DataFrame, value: str, test: Callable[..., bo
             .mapInArrow(run, "a long, b long, n_a long, n_b long"))
 
 
-def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_rounds: int = 2) -> DataFrame:
+def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_rounds: int = 3) -> DataFrame:
     """The group of near copies of each document: doc_id, n_shingles and component_id.
 
     Documents with equal sets of shingles count as one set.  Sets that share a
     rare shingle meet in a tile of that shingle and a band of sizes.  To
     spare large groups of near copies all their pairs, each tile first compares
-    its sets with one leader; then all pairs are compared that are not
+    its sets with a few leaders; then all pairs are compared that are not
     yet in one group, so no link between groups is missed.  ``component_id`` is the smallest
     doc_id of the group.  Null and empty texts have no shingles and stay
     alone.  Every input row gives one row; rows that repeat a doc_id with other
@@ -185,7 +187,9 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
     rows = stored(prefixes(docs, size, percent), "prefixes")
     heads = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("head"), F.first("bits").alias("bits")), "heads")
-    postings = (rows.where("n_shingles > 0").select("set_id", "n_shingles", F.explode("rare").alias("shingle")))
+    postings = (rows.where("n_shingles > 0").select("set_id", "n_shingles", F.explode("rare").alias("shingle"))
+                # 40 bits tell shingles apart well enough to gather candidates, and move less
+                .withColumn("shingle", F.shiftrightunsigned("shingle", 24)))
     shared = postings.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
     # a band's sizes differ by less than the similarity allows, so partners are in one band or in neighbours
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / float(np.log(100 / percent))).cast("int")
@@ -205,13 +209,16 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
             tiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
         open_tiles = members.groupBy("shingle", "tile").agg(
             F.min("root").alias("lo"), F.max("root").alias("hi"),
-            F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), F.struct("set_id", "n_shingles", "root"))).alias("lead")).where("lo < hi")
+            F.count("*").alias("size"), F.array([F.min(F.struct(F.xxhash64("set_id", F.lit(LEADERS * turn + k)), F.struct(
+                "set_id", "n_shingles", "root"))) for k in range(LEADERS)]).alias("leads")).where("lo < hi")
         if turn < leader_rounds:
-            pairs = members.join(open_tiles.selectExpr("shingle", "tile", "lead.col2.*").toDF(
+            leaders = open_tiles.select("shingle", "tile", F.explode(F.array_distinct(F.expr(
+                f"slice(leads, 1, if(size > {LARGE_TILE}, {LEADERS}, 1))"))).alias("lead"))
+            pairs = members.join(leaders.selectExpr("shingle", "tile", "lead.col2.*").toDF(
                 "shingle", "tile", "other", "other_n", "other_root"), ["shingle", "tile"])
         else:
             # sets of the tile's leading group need no comparison among themselves
-            opened = members.join(open_tiles.selectExpr("shingle", "tile", "lead.col2.root as main"), ["shingle", "tile"])
+            opened = members.join(open_tiles.selectExpr("shingle", "tile", "leads[0].col2.root as main"), ["shingle", "tile"])
             pairs = opened.where("root <> main").join(
                 members.toDF(*["other" if c == "set_id" else "other_n" if c == "n_shingles" else "other_root" if c == "root" else c
                                for c in members.columns]), ["shingle", "tile"])
