@@ -70,7 +70,7 @@ def score(model: dict[str, np.ndarray], buckets: np.ndarray, first: np.ndarray,
 
 
 def fit(x: np.ndarray, squares: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 200, rate: float = 0.05,
-        decay: float = 1e-4, seed: int = 7) -> np.ndarray:
+        decay: float = 0.02, seed: int = 7) -> np.ndarray:
     """Weights (linear term first, then factors) that minimise the weighted log loss by Adam steps.
 
     ``squares`` holds each feature's sum of squared values; every occurrence of a
