@@ -119,7 +119,7 @@ def make_sequences(scaled: DataFrame, size: int = WINDOW_SIZE, horizon: int = 1,
     frame = w.rowsBetween(-(size + horizon - 1), -horizon)
     seq = scaled.select(
         "ticker", "date",
-        (F.row_number().over(w) - 1 - (size + horizon - 1)).alias("idx"),
+        (F.row_number().over(w) - 1 - (size + horizon - 1)).cast("long").alias("idx"),
         F.collect_list(feature_vector(cols)).over(frame).alias("x"),
         F.col("close").cast("float").alias("y"))
     return seq.where(F.col("idx") >= 0).select("ticker", "idx", "date", "x", "y")

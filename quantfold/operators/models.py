@@ -176,8 +176,12 @@ def to_prices(scores: DataFrame) -> DataFrame:
 
 
 def forecast_dates(frame: DataFrame) -> DataFrame:
-    """Forecast rows carry the last date; map step k to its business date."""
-    return frame.withColumn("date", add_business_days(F.col("date"), F.col("idx").cast("int")))
+    """Forecast rows carry the last date; map step k to its business date.
+
+    Sequence rows already carry the date of their target row and keep it.
+    """
+    return frame.withColumn("date", F.when(F.col("kind") == "sequence", F.col("date")).otherwise(
+        add_business_days(F.col("date"), F.col("idx").cast("int"))))
 
 
 BACKTEST_SCHEMA = T.StructType([

@@ -146,16 +146,18 @@ def data_freshness(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31"
     Per catalogue ticker: the newest successful unadjusted download (its
     ticker normalized), the newest clean bar, their ages in days at
     ``as_of``, and ``stale`` when there is no bar or the newest bar is older
-    than ``max_bar_age_days`` (or the series is delisted).  Serving should
+    than ``max_bar_age_days`` (or the series is delisted by then).  Downloads
+    and bars after ``as_of`` do not count.  Serving should
     refresh stale series before answering requests.
     """
     t = Tables(spark, data_dir)
-    fetches = (t.downloads.where((F.col("status") == "ok") & ~F.col("auto_adjust"))
+    day = F.lit(as_of).cast("date")
+    fetches = (t.downloads.where((F.col("status") == "ok") & ~F.col("auto_adjust")
+                                 & (F.to_date("fetched_at") <= day))
                .groupBy(F.upper(F.trim("ticker")).alias("ticker"))
                .agg(F.max("fetched_at").alias("last_fetch")))
-    last_bar = (clean(spark, data_dir, ["ticker", "date"]).groupBy("ticker")
+    last_bar = (clean(spark, data_dir, ["ticker", "date"]).where(F.col("date") <= day).groupBy("ticker")
                 .agg(F.max("date").alias("last_bar")))
-    day = F.lit(as_of).cast("date")
     bar_age = F.datediff(day, F.col("last_bar"))
     fetch_day = F.to_date(F.col("last_fetch"))
     return (t.symbols.select("ticker", "delisted_on")
@@ -164,4 +166,4 @@ def data_freshness(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31"
                     F.datediff(day, fetch_day).alias("fetch_age_days"),
                     bar_age.alias("bar_age_days"),
                     (F.col("last_bar").isNull() | (bar_age > max_bar_age_days)
-                     | F.col("delisted_on").isNotNull()).alias("stale")))
+                     | F.coalesce(F.col("delisted_on") <= day, F.lit(False))).alias("stale")))

@@ -77,6 +77,7 @@ def test_predict_validation(spark, sf01, expected):
     val, _ = expected
     got = serving.predict_validation(spark, sf01).toPandas().sort_values(["ticker", "date"])
     assert len(got) == len(val) > 0
+    assert (pd.to_datetime(got["date"]).to_numpy() == pd.to_datetime(val["date"]).to_numpy()).all()
     # actual is the float32 scaled target mapped back, as the scaled windows hold it
     assert np.allclose(got["actual"], val["actual"], rtol=1e-6)
     assert np.allclose(got["predicted"], val["predicted"], rtol=1e-4, atol=1e-4)
