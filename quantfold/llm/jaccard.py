@@ -203,10 +203,10 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
             wanted = F.broadcast(wanted)
         return full_sets(docs.join(wanted, "doc_id", "left_semi"), size).dropDuplicates(["set_id"])
 
-    links, done, roots = None, None, None
+    links, done = None, None
+    roots = spark.createDataFrame([], "node long, root long")
     for turn in range(leader_rounds + 1):
-        members = tiles.withColumn("root", F.col("set_id")) if roots is None else (
-            tiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
+        members = (tiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
         open_tiles = members.groupBy("shingle", "tile").agg(
             F.min("root").alias("lo"), F.max("root").alias("hi"),
             F.count("*").alias("size"), F.array([F.min(F.struct(F.xxhash64("set_id", F.lit(LEADERS * turn + k)), F.struct(
@@ -228,13 +228,16 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")
         pairs = stored(pairs, f"pairs-{turn}")
+        if pairs.isEmpty():
+            continue
         maybe = stored(judged(pairs, heads, "bits", lambda a, b, n, m: may_be_similar(a, b, n, m, percent)), f"maybe-{turn}")
         sets = stored(sets_of(maybe), f"sets-{turn}")
         found = stored(judged(maybe, sets, "shingles", lambda a, b, n, m: are_similar(a, b, percent)), f"links-{turn}").select("a", "b")
         pairs = pairs.select("a", "b")
         done = pairs if done is None else done.union(pairs)
         links = found if links is None else links.union(found)
-        roots = connected(links)
+        if not found.isEmpty():
+            roots = connected(links)
 
     grouped = heads.drop("bits").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = grouped.groupBy("root").agg(F.min("head").alias("component_id"))
