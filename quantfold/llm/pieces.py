@@ -95,13 +95,17 @@ def suffix_keys(data: np.ndarray, depth: int) -> list[np.ndarray]:
 
 
 def occurrences(data: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """Every occurrence of every piece: its position and the piece's place in ``pieces.ranks``."""
-    keys = suffix_keys(data, pieces.depth)
+    """Every occurrence of every piece: its position and the piece's place in ``pieces.ranks``.
+
+    Suffixes are sorted by 16 bytes; the few longer pieces are compared in full where these match.
+    """
+    depth = min(pieces.depth, 2)
+    keys = suffix_keys(data, depth)
     order = np.lexsort(keys[::-1]).astype(np.int32)
     keys = [k[order] for k in keys]
 
     def bound(fill: bytes, after: bool) -> np.ndarray:
-        wanted = np.frombuffer(b"".join(t.ljust(8 * pieces.depth, fill) for t in pieces.texts), ">u8").reshape(-1, pieces.depth).astype(np.uint64)
+        wanted = np.frombuffer(b"".join(t[:8 * depth].ljust(8 * depth, fill) for t in pieces.texts), ">u8").reshape(-1, depth).astype(np.uint64)
         lo, hi = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(order))
         while (open_ := lo < hi).any():
             mid = np.minimum((lo + hi) // 2, len(order) - 1)
@@ -114,7 +118,11 @@ def occurrences(data: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarra
         return lo
 
     first, last = bound(b"\x00", False), bound(b"\xff", True)
-    return order[ragged(first, last - first)], np.repeat(np.arange(len(pieces.texts), dtype=np.int32), last - first)
+    at, piece = order[ragged(first, last - first)], np.repeat(np.arange(len(pieces.texts), dtype=np.int32), last - first)
+    long = np.flatnonzero(np.fromiter((len(t) > 8 * depth for t in pieces.texts), bool)[piece])
+    raw, keep = data.tobytes(), np.ones(len(at), bool)
+    keep[long] = [raw.startswith(pieces.texts[p], a) for p, a in zip(piece[long].tolist(), at[long].tolist())]
+    return at[keep], piece[keep]
 
 
 def encode_units(units: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
