@@ -16,13 +16,16 @@ SHINGLE = 5
 BLOCKS, BLOCK_RADIUS = 8, 2
 # Two fingerprints this close agree within BLOCK_RADIUS bits in one of their eight bytes.
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
+# Long texts are searched in overlapping parts of this many words, which bounds memory.
+PART_WORDS = 100_000
 SCHEMA = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
 
-def fingerprint(shingles: np.ndarray) -> np.uint64:
-    """SimHash: each bit is the majority of that bit over the shingles' hashes."""
-    bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1)
-    return np.packbits(2 * bits.sum(0, dtype=np.int64) > len(shingles)).view(np.uint64)[0]
+def fingerprints(shingles: np.ndarray, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """SimHash of runs of ``counts`` shingles from ``at``: each bit is the majority of that bit over the run's hashes."""
+    sums = np.zeros((len(shingles) + 1, 64), np.int32)
+    np.cumsum(np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1), axis=0, out=sums[1:])
+    return np.packbits(2 * (sums[at + counts] - sums[at]) > counts[:, None], axis=1).view(np.uint64).ravel()
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -48,18 +51,20 @@ class Items:
                 self.words.append(b - a)
                 self.shingles.append(windows(words[a:b], min(SHINGLE, b - a)))
         self.words = np.array(self.words, np.int64)
-        self.marks = np.array([fingerprint(s) for s in self.shingles], np.uint64)
+        self.marks = np.array([fingerprints(s, np.zeros(1, np.int64), np.array([len(s)]))[0] for s in self.shingles], np.uint64)
         known = np.unique(np.concatenate(self.shingles)) if self.ids else np.zeros(0, np.uint64)
         self.known = known
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(known >> np.uint64(44)).astype(np.int64)] = True
-        near = [sum(1 << b for b in c) for r in range(BLOCK_RADIUS + 1) for c in combinations(range(8), r)]
-        index: dict[tuple[int, int], list[int]] = {}
-        for k, mark in enumerate(self.marks):
-            for block, value in enumerate(np.array([mark]).view(np.uint8)):
-                for bits in near:
-                    index.setdefault((block, int(value) ^ bits), []).append(k)
-        self.index = {k: np.array(v) for k, v in index.items()}
+        near = np.array([sum(1 << b for b in c) for r in range(BLOCK_RADIUS + 1) for c in combinations(range(8), r)])
+        keys = (self.keys(self.marks, self.words)[:, :, None] ^ near).ravel()
+        order = np.argsort(keys, kind="stable")
+        self.index, self.members = keys[order], order // (BLOCKS * len(near))
+
+    @staticmethod
+    def keys(marks: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """The index keys of fingerprints: word count, block and the block's byte."""
+        return n_words[:, None] << 11 | np.arange(BLOCKS) << 8 | marks.view(np.uint8).reshape(-1, BLOCKS)
 
     def holds(self, shingles: np.ndarray) -> np.ndarray:
         """Which shingles occur in some item."""
@@ -68,32 +73,46 @@ class Items:
         out[at] = np.isin(shingles[at], self.known)
         return out
 
-    def near(self, mark: np.uint64) -> np.ndarray:
-        """All items whose fingerprint is within RADIUS bits of ``mark``."""
-        found = [self.index[key] for key in enumerate(np.array([mark]).view(np.uint8).tolist()) if key in self.index]
-        found = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-        return found[np.bitwise_count(self.marks[found] ^ mark) <= RADIUS]
+    def near(self, marks: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """All pairs (fingerprint, item of as many words) within RADIUS bits, in order."""
+        keys = self.keys(marks, n_words).ravel()
+        first = np.searchsorted(self.index, keys)
+        found = np.searchsorted(self.index, keys, "right") - first
+        mark = np.repeat(np.arange(len(keys)) // BLOCKS, found)
+        item = self.members[np.arange(found.sum()) + np.repeat(first - np.cumsum(found) + found, found)]
+        close = np.bitwise_count(self.marks[item] ^ marks[mark]) <= RADIUS
+        return np.unique(np.stack([mark[close], item[close]], 1), axis=0)
 
     def search(self, words: np.ndarray, threshold: float) -> list[tuple[int, float, int, int]]:
         """Best window of a text for each item that is similar enough."""
         best: dict[int, tuple[float, int, int]] = {}
-        hits = {size: np.concatenate([[0], np.cumsum(self.holds(windows(words, size)))])
-                for size in {min(SHINGLE, n) for n in self.words.tolist()} if len(words) >= size}
-        for n in np.unique(self.words).tolist():
-            size = min(SHINGLE, n)
-            if len(words) < n:
-                continue
+        longest = int(self.words.max(initial=0))
+        for start in range(0, len(words), PART_WORDS):
+            part = words[start:start + PART_WORDS + longest - 1]
+            for size in {min(SHINGLE, n) for n in self.words.tolist() if n <= len(part)}:
+                self._search_part(part, start, size, threshold, best)
+        return [(self.ids[k], *x) for k, x in best.items()]
+
+    def _search_part(self, words: np.ndarray, start: int, size: int, threshold: float,
+                     best: dict[int, tuple[float, int, int]]) -> None:
+        shingles = windows(words, size)
+        hits = np.concatenate([[0], np.cumsum(self.holds(shingles))])
+        at, n_words = [], []
+        for n in np.unique(self.words[np.minimum(self.words, SHINGLE) == size]).tolist():
             count = n - size + 1
             # a window this similar shares at least so many of its shingles with the item
             least = 2 * threshold / (1 + threshold) * count
-            inside = hits[size][count:] - hits[size][:-count]
-            for at in np.flatnonzero(inside >= least - 1e-9).tolist():
-                shingles = windows(words[at:at + n], size)
-                for k in self.near(fingerprint(shingles)).tolist():
-                    if self.words[k] == n and (s := similarity(shingles, self.shingles[k])) >= threshold:
-                        if s > best.get(k, (0,))[0]:
-                            best[k] = (s, at, n)
-        return [(self.ids[k], *x) for k, x in best.items()]
+            if n <= len(words):
+                at.append(np.flatnonzero(hits[count:] - hits[:-count] >= least - 1e-9))
+                n_words.append(np.full(len(at[-1]), n))
+        at, n_words = np.concatenate(at), np.concatenate(n_words)
+        if not len(at):
+            return
+        counts = n_words - size + 1
+        for w, k in self.near(fingerprints(shingles, at, counts), n_words).tolist():
+            s = similarity(shingles[at[w]:at[w] + counts[w]], self.shingles[k])
+            if s >= threshold and s > best.get(k, (0,))[0]:
+                best[k] = (s, start + int(at[w]), int(n_words[w]))
 
 
 def _blocks(benchmark: DataFrame, item_bytes: int) -> Iterator[list[tuple[int, str]]]:
