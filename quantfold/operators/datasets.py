@@ -59,12 +59,13 @@ def _range(lo: Column, hi: Column) -> Column:
 
 
 def scale_features(features: DataFrame, cols: list[str] = FEATURES,
-                   close_range: bool = False) -> DataFrame:
+                   close_range: bool = False, ranges: bool = False) -> DataFrame:
     """Min-max scale each feature with its own series' min and max (scope 'all').
 
     With ``close_range`` the close scaler (``close_lo``, ``close_hi``) is
     kept on every row, so later stages can return to price units without
-    joining the scalers back.
+    joining the scalers back; with ``ranges`` every scaler is kept that way
+    (``{column}__lo``, ``{column}__hi``), as :func:`unscale` expects.
     """
     w = _ticker_all()
     out = []
@@ -72,6 +73,8 @@ def scale_features(features: DataFrame, cols: list[str] = FEATURES,
         x = F.col(c).cast("double")
         lo, hi = F.min(x).over(w), F.max(x).over(w)
         out.append(((x - lo) / _range(lo, hi)).alias(c))
+        if ranges:
+            out += [lo.alias(f"{c}__lo"), hi.alias(f"{c}__hi")]
     if close_range:
         out += [F.min("close").over(w).alias("close_lo"), F.max("close").over(w).alias("close_hi")]
     return features.select("ticker", "date", *out)
@@ -84,6 +87,13 @@ def _scaler_columns(scalers: DataFrame, cols: list[str]) -> DataFrame:
         *[F.max(F.when(F.col("column") == c, F.col("hi"))).alias(f"{c}__hi") for c in cols])
 
 
+def unscale(frame: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
+    """Map scaled columns back to feature units by the ranges kept beside them."""
+    out = [(F.col(c) * _range(F.col(f"{c}__lo"), F.col(f"{c}__hi")) + F.col(f"{c}__lo")).alias(c) for c in cols]
+    ranges = {f"{c}__{end}" for c in cols for end in ("lo", "hi")}
+    return frame.select(*[c for c in frame.columns if c not in cols and c not in ranges], *out)
+
+
 def apply_scalers(frame: DataFrame, scalers: DataFrame, cols: list[str] = FEATURES,
                   inverse: bool = False) -> DataFrame:
     """Scale (or, with ``inverse``, unscale) columns with stored per-series scalers.

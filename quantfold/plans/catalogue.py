@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,10 +113,9 @@ def series_status(spark: SparkSession, data_dir: str) -> DataFrame:
     no stored model for the served search, else ready.
     """
     t = Tables(spark, data_dir)
-    bars = clean(spark, data_dir, CLOSE_VOLUME)
-    bar_counts = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars"))
-    feat_counts = (ind.build_features(bars).groupBy("ticker")
-                   .agg(F.count(F.lit(1)).alias("feature_rows")))
+    complete = reduce(and_, [F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in ind.FEATURES])
+    counts = (ind.indicator_frame(clean(spark, data_dir, CLOSE_VOLUME)).groupBy("ticker")
+              .agg(F.count(F.lit(1)).alias("bars"), F.count_if(complete).alias("feature_rows")))
     finished = (t.runs.where((tracking.run_type() == "parent")
                              & (F.col("status") == "FINISHED"))
                 .select(tracking.run_ticker().alias("ticker")).distinct()
@@ -123,8 +125,7 @@ def series_status(spark: SparkSession, data_dir: str) -> DataFrame:
     with_model = served.join(stored, "run_id", "left").select(
         "ticker", F.coalesce("has_model", F.lit(False)).alias("has_model"))
     base = (t.symbols.select("ticker")
-            .join(bar_counts, "ticker", "left")
-            .join(feat_counts, "ticker", "left")
+            .join(counts, "ticker", "left")
             .join(finished, "ticker", "left")
             .join(with_model, "ticker", "left"))
     bars_n = F.coalesce("bars", F.lit(0)).cast("long")

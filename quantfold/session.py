@@ -30,6 +30,11 @@ def build_session(master: str | None = None, app_name: str = "quantfold",
     return builder.getOrCreate()
 
 
+def is_machine_local(path: str) -> bool:
+    """Whether a path without a file system of its own, or with ``file:``, names a local disk."""
+    return path.startswith("file:") or "://" not in path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -37,13 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     without an explicit path live below it, so they survive the loss of any
     executor.  It is read from the session (``spark.checkpoint.dir`` or
     ``SparkContext.setCheckpointDir``).  Only when the deployment set none is
-    one chosen below the session's warehouse folder, which a cluster keeps on
-    shared storage, and registered as the session's checkpoint folder.
+    one chosen below the session's warehouse folder and registered as the
+    session's checkpoint folder; on a cluster that folder must not be on the
+    driver's own disk, which executors cannot see.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and is_machine_local(warehouse):
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder: {warehouse} is on one machine's disk")
         root = f"{warehouse.rstrip('/')}/_quantfold_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

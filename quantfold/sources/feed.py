@@ -13,6 +13,8 @@ before the shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,18 +86,20 @@ def newest_per_day(rows: DataFrame, columns: list[str] | None = None) -> DataFra
 
     ``rows`` may mix new candidates with an existing clean table (whose rows
     carry their own ``download_id`` and ``fetched_at``); the result is the
-    same either way.  Rows of one download and day are copies, so
-    (fetched_at, download_id, price_date) decides.  ``columns`` limits the
+    same either way.  Rows of one download and day are copies.  ``columns`` limits the
     carried values to what the caller needs, which keeps unused columns out
     of the scan (column pruning does not reach through the aggregate).
+
+    Fetch time and download id form one number, and each column has a
+    ``max_by`` of its own: such fixed-width buffers allow a hash aggregate,
+    where a struct would have the whole feed sorted first.
     """
-    if "price_date" not in rows.columns:
-        rows = rows.withColumn("price_date", F.lit(None).cast("timestamp"))
     keep = [c for c in (columns or CLEAN_COLUMNS) if c not in ("ticker", "date")]
-    order = F.struct("fetched_at", "download_id", "price_date")
-    return (rows.groupBy("ticker", "date")
-            .agg(F.max_by(F.struct(*keep), order).alias("k"))
-            .select("ticker", "date", *[F.col(f"k.{c}").alias(c) for c in keep]))
+    order = (F.unix_micros("fetched_at").cast("decimal(18,0)") * F.lit(f"{10 ** 19}").cast("decimal(20,0)")
+             + F.col("download_id")).cast("decimal(38,0)")
+    newest = [F.max_by(c, "_order").alias(c) for c in keep] or [F.lit(True).alias("_any")]
+    return (rows.withColumn("_order", order).groupBy("ticker", "date").agg(*newest)
+            .select("ticker", "date", *keep))
 
 
 def clean_bars(feed: DataFrame, downloads: DataFrame,
@@ -138,30 +142,58 @@ def bar_revisions(feed: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, feed: DataFrame, downloads: DataFrame,
                bars_path: str, quarantine_path: str) -> DataFrame:
-    """Validate a feed, write its quarantine and merge it into the bars table.
-
-    The merge reads the current table at ``bars_path`` (when there is one),
-    takes the newest row per ticker and date over it and the new valid rows,
-    materialises that with a reliable checkpoint (cutting the lineage to the
-    old files) and overwrites the table.  Because the merge is an idempotent
-    max, re-running or restarting after a stop leaves the same table.
+    """Validate a feed, add to its quarantine and merge it into the bars table.
+
+    The bars table is partitioned by month and only months that the feed
+    touches are replaced.  Their merged rows are first written to a folder
+    beside the months, which readers of the table do not see, and then
+    published.  A run that stops in between leaves them there and the next
+    run merges them again; as the merge is an idempotent max, any number of
+    stops and repeats gives the same table.
     """
-    quarantine(feed, downloads).write.mode("overwrite").parquet(quarantine_path)
-    candidates = usable_rows(checked_feed(feed, downloads)).drop("price_date")
+    rejected = quarantine(feed, downloads)
+    earlier = _read_if_exists(spark, quarantine_path)
+    if earlier is not None:
+        rejected = rejected.join(earlier.select("download_id", "price_date"), ["download_id", "price_date"], "left_anti")
+    rejected.select("download_id", "price_date", "ticker", "reason", "copies").write.mode("append").parquet(quarantine_path)
+
+    candidates = _with_month(clean_bars(feed, downloads))
+    unpublished = f"{bars_path}/_unpublished"
+    left_over = _read_if_exists(spark, unpublished)
+    if left_over is not None:
+        candidates = candidates.unionByName(_with_month(left_over))
     existing = _read_if_exists(spark, bars_path)
     if existing is not None:
-        candidates = candidates.unionByName(existing.select(*candidates.columns))
-    merged = newest_per_day(candidates, CLEAN_COLUMNS).select(*CLEAN_COLUMNS)
-    if existing is not None:
-        merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(bars_path)
-    return spark.read.parquet(bars_path)
+        touched = candidates.select("month").distinct()
+        candidates = candidates.unionByName(existing.join(touched, "month", "left_semi").select(*candidates.columns))
+    merged = f"{unpublished}/run={uuid.uuid4().hex}"
+    newest_per_day(candidates).write.parquet(merged)
+    publish(spark, merged, bars_path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(merged)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return read_bars_table(spark, bars_path)
+
+
+def publish(spark: SparkSession, merged: str, bars_path: str) -> None:
+    """Replace the months of the bars table that ``merged`` holds."""
+    (_with_month(spark.read.parquet(merged)).hint("rebalance", "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(bars_path))
+
+
+def read_bars_table(spark: SparkSession, bars_path: str) -> DataFrame:
+    """The clean bars written by :func:`run_ingest`."""
+    return spark.read.parquet(bars_path).select(*CLEAN_COLUMNS)
+
+
+def _with_month(bars: DataFrame) -> DataFrame:
+    return bars.select(*CLEAN_COLUMNS, F.date_format("date", "yyyy-MM").alias("month"))
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as exc:  # the first run has no table yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if any(sign in str(exc) for sign in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise

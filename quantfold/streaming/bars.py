@@ -22,6 +22,8 @@ No state grows with anything but rows still waiting for their download.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,9 +125,10 @@ def compact(spark: SparkSession, state: str, out_path: str) -> DataFrame:
 
 def stream_ingest_bars(spark: SparkSession, data_dir: str,
                        work_dir: str | None = None) -> DataFrame:
+    """Run the stream over all input so far and publish the bars table in ``work_dir``."""
     work_dir = work_dir or fresh_dir(spark, "bar-stream")
     query = start_bar_ingest(spark, table_path(data_dir, "bar_feed"),
                              table_path(data_dir, "downloads"), f"{work_dir}/state",
                              f"{work_dir}/checkpoint")
     run_to_end(query)
-    return read_bars(spark, f"{work_dir}/state")
+    return compact(spark, f"{work_dir}/state", f"{work_dir}/bars-{uuid.uuid4().hex}")

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from quantfold.plans import bars
+from quantfold.plans import bars, catalogue, datasets
+from quantfold.session import checkpoint_root
 
 
 def plan_of(df) -> str:
@@ -40,3 +41,29 @@ def test_scans_are_pruned_and_filtered(spark, sf01):
     assert feed_scan and "adj_close" not in feed_scan.group(1)
     dl_scan = re.search(r"Location: .*downloads.parquet.*?PushedFilters: \[(.*?)\]", plan, re.S)
     assert dl_scan and "EqualTo(status,ok)" in dl_scan.group(1)
+
+
+@pytest.mark.parametrize("job", [catalogue.series_status, datasets.unscale_features])
+def test_feed_is_read_once_and_never_sorted_to_aggregate(spark, sf01, job):
+    plan = plan_of(job(spark, sf01))
+    assert len(re.findall(r"Location: .*bar_feed.parquet", plan)) == 1
+    newest = re.findall(r"\(\d+\) (\w+)\n.*\nKeys \[2\]: \[ticker#\d+, date#\d+\]", plan)
+    assert newest and set(newest) == {"HashAggregate"}
+
+
+def test_local_folder_is_refused_on_a_cluster():
+    class Context:
+        master = "spark://head:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+        def getConf(self):
+            return {}
+
+    class Session:
+        sparkContext = Context()
+        conf = {"spark.sql.warehouse.dir": "file:/home/me/warehouse"}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(Session())

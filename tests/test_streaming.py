@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from quantfold.operators import catalogue as cat
 from quantfold.operators import tracking
@@ -118,6 +119,26 @@ def test_batch_ingest_is_idempotent_and_mergeable(spark, sf01, scratch):
     feedlib.run_ingest(spark, half_a, t.downloads, bars_path, q_path)
     feedlib.run_ingest(spark, half_b, t.downloads, bars_path, q_path)
     feedlib.run_ingest(spark, half_b, t.downloads, bars_path, q_path)
-    got = [tuple(r) for r in spark.read.parquet(bars_path).collect()]
+    got = [tuple(r) for r in feedlib.read_bars_table(spark, bars_path).collect()]
     want = [tuple(r) for r in feedlib.clean_bars(feed, t.downloads).collect()]
     assert_same_rows(got, want)
+    rejected = {(r["download_id"], r["price_date"]) for r in spark.read.parquet(q_path).collect()}
+    assert rejected == {(r["download_id"], r["price_date"]) for r in feedlib.quarantine(feed, t.downloads).collect()}
+
+
+def test_ingest_recovers_from_a_stop_before_publishing(spark, sf01, scratch, monkeypatch):
+    t = Tables(spark, sf01)
+    old, new = t.bar_feed.where("download_id % 2 = 0"), t.bar_feed.where("download_id % 2 = 1")
+    bars_path, q_path = f"{scratch}/bars", f"{scratch}/quarantine"
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(feedlib, "publish", stop)
+        with pytest.raises(RuntimeError):
+            feedlib.run_ingest(spark, old, t.downloads, bars_path, q_path)
+    # the next feed no longer holds the bars of the stopped run
+    feedlib.run_ingest(spark, new, t.downloads, bars_path, q_path)
+    got = [tuple(r) for r in feedlib.read_bars_table(spark, bars_path).collect()]
+    assert_same_rows(got, [tuple(r) for r in feedlib.clean_bars(t.bar_feed, t.downloads).collect()])
