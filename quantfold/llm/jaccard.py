@@ -13,7 +13,7 @@ from quantfold.llm.components import connected
 from quantfold.llm.spans import Texts, mix, packs, window_texts, windows
 from quantfold.session import fresh_dir
 
-SIGNATURE_BITS = 2048
+SIGNATURE_BITS = 1024
 # Shingles that make up more than this share of all count as frequent; so fewer than 1,048,576 do.
 FREQUENT_SHARE = 2.0 ** -20
 # Shingles are first counted in lots of this many; a rarer one in each lot cannot be frequent in all.
