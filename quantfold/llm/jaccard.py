@@ -164,13 +164,21 @@ def judged(pairs: DataFrame, sets: DataFrame, value: str, test: Callable[..., bo
             .mapInArrow(run, "a long, b long, n_a long, n_b long"))
 
 
+def one_partner_each(pairs: DataFrame) -> DataFrame:
+    """Of the pairs (a, b), for every set the one whose other side has the smallest hash."""
+    sides = pairs.selectExpr("a as node", "struct(xxhash64(b) as h, a, b, n_a, n_b) as pair").union(
+        pairs.selectExpr("b", "struct(xxhash64(a) as h, a, b, n_a, n_b)"))
+    return sides.groupBy("node").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b", "pair.n_a", "pair.n_b").distinct()
+
+
 def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_rounds: int = 3) -> DataFrame:
     """The group of near copies of each document: doc_id, n_shingles and component_id.
 
     Documents with equal sets of shingles count as one set.  Sets that share a
     rare shingle meet in a tile of that shingle and a band of sizes.  To
     spare large groups of near copies all their pairs, each tile first compares
-    its sets with a few leaders; then all pairs are compared that are not
+    its sets with a few leaders, and each set's shingles with one of the leaders that its
+    bitmap allows; then all pairs are compared that are not
     yet in one group, so no link between groups is missed.  ``component_id`` is the smallest
     doc_id of the group.  Null and empty texts have no shingles and stay
     alone.  Every input row gives one row; rows that repeat a doc_id with other
@@ -231,9 +239,14 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
         if pairs.isEmpty():
             continue
         maybe = stored(judged(pairs, heads, "bits", lambda a, b, n, m: may_be_similar(a, b, n, m, percent)), f"maybe-{turn}")
+        pairs = pairs.select("a", "b")
+        if turn < leader_rounds:
+            # one link brings a set into its group; its other pairs stay open for the last turn
+            chosen = stored(one_partner_each(maybe), f"chosen-{turn}")
+            pairs = pairs.join(maybe.join(chosen, ["a", "b"], "left_anti"), ["a", "b"], "left_anti")
+            maybe = chosen
         sets = stored(sets_of(maybe), f"sets-{turn}")
         found = stored(judged(maybe, sets, "shingles", lambda a, b, n, m: are_similar(a, b, percent)), f"links-{turn}").select("a", "b")
-        pairs = pairs.select("a", "b")
         done = pairs if done is None else done.union(pairs)
         links = found if links is None else links.union(found)
         if not found.isEmpty():
