@@ -243,7 +243,7 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
         if turn < leader_rounds:
             # one link brings a set into its group; its other pairs stay open for the last turn
             chosen = stored(one_partner_each(maybe), f"chosen-{turn}")
-            pairs = pairs.join(maybe.join(chosen, ["a", "b"], "left_anti"), ["a", "b"], "left_anti")
+            pairs = stored(pairs.join(maybe.join(chosen, ["a", "b"], "left_anti"), ["a", "b"], "left_anti"), f"done-{turn}")
             maybe = chosen
         sets = stored(sets_of(maybe), f"sets-{turn}")
         found = stored(judged(maybe, sets, "shingles", lambda a, b, n, m: are_similar(a, b, percent)), f"links-{turn}").select("a", "b")
