@@ -15,9 +15,9 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def norm_ticker(col: str | Column) -> Column:
-    """Ticker as the vendor means it: surrounding spaces dropped, upper case."""
+    """Ticker as the vendor means it: surrounding white space dropped, upper case."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+    return F.upper(F.trim(c, F.lit(" \t\n\v\f\r")))
 
 
 def nan_to_null(col: str | Column) -> Column:

@@ -16,21 +16,43 @@ from quantfold.sources.tables import Tables, read_table
 
 PERIOD_MONTHS = {"1mo": 1, "1y": 12, "5y": 60, "20y": 240}
 PERIOD_BARS = {"1d": 1, "5d": 5}
+AS_OF = "2024-12-31"  # where trailing periods end unless told otherwise
 
 
 OHLCV = ["ticker", "date", "open", "high", "low", "close", "volume"]
 CLOSE_VOLUME = ["ticker", "date", "close", "volume"]
 
 
-def clean(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The clean bars of a data folder (newest valid fetch per ticker and day)."""
+def of_tickers(rows: DataFrame, tickers: list[str] | DataFrame | None) -> DataFrame:
+    """The rows of some tickers, given as a list or as a DataFrame with a column ticker; None keeps all."""
+    if tickers is None:
+        return rows
+    if isinstance(tickers, DataFrame):
+        return rows.join(tickers.select("ticker"), "ticker", "left_semi")
+    return rows.where(F.col("ticker").isin([t.strip().upper() for t in tickers]))
+
+
+def clean(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+          tickers: list[str] | DataFrame | None = None, period: str = "max",
+          as_of: dt.date | str = AS_OF) -> DataFrame:
+    """The clean bars of a data folder (newest valid fetch per ticker and day).
+
+    ``tickers`` and ``period`` (see :func:`trailing_period_of`) limit the bars; by
+    default all are kept.  A list of tickers and a period of months reach the
+    scan of the feed.  A DataFrame of tickers is joined to the newest rows, where it shares
+    its shuffle with the windows per ticker instead of moving the whole feed.
+    """
     t = Tables(spark, data_dir)
-    return feedlib.clean_bars(t.bar_feed, t.downloads, columns)
+    bars = of_tickers(feedlib.clean_bars(t.bar_feed, t.downloads, columns), tickers)
+    return bars if period == "max" else trailing_period_of(bars, period, as_of)
+
 
+def features(spark: SparkSession, data_dir: str, annualize: bool = False, **chosen) -> DataFrame:
+    """The feature rows of a data folder (clean bars through the nine features).
 
-def features(spark: SparkSession, data_dir: str, annualize: bool = False) -> DataFrame:
-    """The feature rows of a data folder (clean bars through the nine features)."""
-    return ind.build_features(clean(spark, data_dir, CLOSE_VOLUME), annualize)
+    ``chosen`` may name the tickers, period and as_of of :func:`clean`.
+    """
+    return ind.build_features(clean(spark, data_dir, CLOSE_VOLUME, **chosen), annualize)
 
 
 def ingest_bar_downloads(spark: SparkSession, data_dir: str,
@@ -72,7 +94,7 @@ def bars_from_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_period_of(bars: DataFrame, period: str = "max",
-                       as_of: dt.date | str = "2024-12-31") -> DataFrame:
+                       as_of: dt.date | str = AS_OF) -> DataFrame:
     """Keep each series' bars within a named trailing period ending at ``as_of``.
 
     1d and 5d keep the last 1 or 5 bars; 1mo, 1y, 5y, 20y keep dates after
@@ -91,7 +113,7 @@ def trailing_period_of(bars: DataFrame, period: str = "max",
 
 
 def trailing_period(spark: SparkSession, data_dir: str, period: str = "max",
-                    as_of: str = "2024-12-31") -> DataFrame:
+                    as_of: str = AS_OF) -> DataFrame:
     """Each series' clean bars within a named trailing period ending at ``as_of``."""
     return trailing_period_of(clean(spark, data_dir), period, as_of).select(
         "ticker", "date", "open", "high", "low", "close", "adj_close", "volume")
@@ -137,14 +159,14 @@ def rsi_wilder(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.rsi(clean(spark, data_dir, CLOSE_VOLUME))
 
 
-def build_features(spark: SparkSession, data_dir: str, annualize: bool = False) -> DataFrame:
-    """The nine model features per clean bar, warm-up and incomplete rows removed."""
-    return features(spark, data_dir, annualize)
+def build_features(spark: SparkSession, data_dir: str, annualize: bool = False, **chosen) -> DataFrame:
+    """The nine model features per clean bar (of the ``chosen`` tickers and period), warm-up and incomplete rows removed."""
+    return features(spark, data_dir, annualize, **chosen)
 
 
-def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest close, return, averages, volatility and RSI of every series."""
-    return ind.latest_indicators(features(spark, data_dir))
+def latest_indicators(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    """Latest close, return, averages, volatility and RSI of every series, or of the ``chosen`` tickers and period."""
+    return ind.latest_indicators(features(spark, data_dir, **chosen))
 
 
 def next_close_target(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantfold.functions.columns import norm_ticker
 from quantfold.operators import catalogue as cat
 from quantfold.operators import indicators as ind
 from quantfold.operators import tracking
@@ -155,7 +156,7 @@ def data_freshness(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31"
     day = F.lit(as_of).cast("date")
     fetches = (t.downloads.where((F.col("status") == "ok") & ~F.col("auto_adjust")
                                  & (F.to_date("fetched_at") <= day))
-               .groupBy(F.upper(F.trim("ticker")).alias("ticker"))
+               .groupBy(norm_ticker("ticker").alias("ticker"))
                .agg(F.max("fetched_at").alias("last_fetch")))
     last_bar = (clean(spark, data_dir, ["ticker", "date"]).where(F.col("date") <= day).groupBy("ticker")
                 .agg(F.max("date").alias("last_bar")))

@@ -20,7 +20,7 @@ from quantfold.operators import models as mdl
 from quantfold.operators import tracking
 from quantfold.operators.datasets import scale_features
 from quantfold.operators.indicators import build_features
-from quantfold.plans.bars import CLOSE_VOLUME, clean
+from quantfold.plans.bars import CLOSE_VOLUME, clean, of_tickers
 from quantfold.session import checkpoint_root, fresh_dir
 from quantfold.sources.tables import Tables
 
@@ -39,25 +39,30 @@ def load_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str, splits=("validation",),
-            steps: DataFrame | None = None) -> DataFrame:
-    """Served-model outputs in price units for sequences and forecast steps."""
-    t = Tables(spark, data_dir)
-    feats = build_features(clean(spark, data_dir, CLOSE_VOLUME))
-    models = served_models(t).where("valid")
+            steps: DataFrame | None = None, tickers: list[str] | None = None, **period) -> DataFrame:
+    """Served-model outputs in price units for sequences and forecast steps.
+
+    Series without a model, or that nobody asked for, are left out before their features are built.
+    """
+    models = of_tickers(served_models(Tables(spark, data_dir)).where("valid"), tickers)
+    feats = build_features(clean(spark, data_dir, CLOSE_VOLUME, models if steps is None else steps, **period))
     rows = mdl.scoring_rows(scale_features(feats, close_range=True))
     scores = mdl.score_series(rows, models, splits, steps)
     return mdl.forecast_dates(mdl.to_prices(scores))
 
 
-def predict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated actual and predicted closes of each served model on validation."""
-    return (_scores(spark, data_dir).where(F.col("kind") == "sequence")
+def predict_validation(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    """Dated actual and predicted closes of each served model on validation.
+
+    ``chosen`` may name tickers, period and as_of, here and in the other jobs that take it.
+    """
+    return (_scores(spark, data_dir, **chosen).where(F.col("kind") == "sequence")
             .select("ticker", "date", "actual", "predicted"))
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
     """MSE, RMSE, MAE and R-squared of each served model per split."""
-    scores = _scores(spark, data_dir, ("train", "validation")).where(F.col("kind") == "sequence")
+    scores = _scores(spark, data_dir, ("train", "validation"), **chosen).where(F.col("kind") == "sequence")
     return ev.regression_metrics(scores, ["ticker", "split"])
 
 
@@ -84,13 +89,14 @@ def validation_epoch_loss(spark: SparkSession, data_dir: str,
     return ev.epoch_loss(scores.join(sizes, "ticker"))
 
 
-def forecast_n_days(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def forecast_n_days(spark: SparkSession, data_dir: str, n: int = 5, tickers: list[str] | None = None,
+                    **period) -> DataFrame:
     """n business-day recursive forecasts of every served model."""
     if not 1 <= n <= cat.MAX_HORIZON:
         raise ValueError("n must be between 1 and 40")
     t = Tables(spark, data_dir)
-    steps = served_models(t).where("valid").select("ticker", F.lit(n).alias("steps"))
-    return (_scores(spark, data_dir, (), steps).where(F.col("kind") == "forecast")
+    steps = of_tickers(served_models(t).where("valid"), tickers).select("ticker", F.lit(n).alias("steps"))
+    return (_scores(spark, data_dir, (), steps, **period).where(F.col("kind") == "forecast")
             .select("ticker", F.col("idx").cast("int").alias("step"), "date", "predicted"))
 
 
@@ -101,18 +107,18 @@ def answerable_requests(t: Tables) -> DataFrame:
         "request_id", "ticker", "n_days")
 
 
-def _answered(spark: SparkSession, data_dir: str):
+def _answered(spark: SparkSession, data_dir: str, tickers: list[str] | None = None, **period):
     """Requests that can be answered and the served-model outputs they need.
 
     Forecasts run once per ticker, up to the longest horizon requested for it.
     """
     t = Tables(spark, data_dir)
-    requests = answerable_requests(t)
+    requests = of_tickers(answerable_requests(t), tickers)
     steps = (requests.groupBy("ticker").agg(F.max("n_days").alias("steps"))
              .join(served_models(t).where("valid").select("ticker"), "ticker"))
     # one scoring pass serves every answer and document; it is small (per ticker)
     checkpoint_root(spark)
-    scores = _scores(spark, data_dir, ("validation",), steps).checkpoint(eager=True)
+    scores = _scores(spark, data_dir, ("validation",), steps, **period).checkpoint(eager=True)
     # answered: the ticker's model produced a forecast (it has a seed window)
     forecast_tickers = scores.where(F.col("kind") == "forecast").select("ticker").distinct()
     answered = salted_join(requests, forecast_tickers, ["ticker"], salt_of="request_id")
@@ -131,7 +137,7 @@ def _forecast_rows(scores: DataFrame) -> DataFrame:
 
 
 def serve_forecasts(spark: SparkSession, data_dir: str,
-                    documents_path: str | None = None) -> DataFrame:
+                    documents_path: str | None = None, **chosen) -> DataFrame:
     """Forecast rows of every valid request with a served model; documents written.
 
     Requests are validated before any model work; each needed model is run
@@ -139,7 +145,7 @@ def serve_forecasts(spark: SparkSession, data_dir: str,
     as JSON lines to ``documents_path`` (default: a new folder below the
     checkpoint folder).
     """
-    t, requests, scores = _answered(spark, data_dir)
+    t, requests, scores = _answered(spark, data_dir, **chosen)
     documents = _documents(t, requests, scores)
     documents.write.mode("overwrite").json(documents_path or fresh_dir(spark, "responses"))
     return (salted_join(_expand_steps(requests), _forecast_rows(scores), ["ticker", "step"],
