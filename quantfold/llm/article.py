@@ -67,9 +67,10 @@ def _code(text: str) -> int:
 
 
 def token_vectors(pages: DataFrame) -> DataFrame:
-    """Per host and token: its page count and a digest of its occurrence vector.
+    """Per host and token: its page count, size, element and a digest of its occurrence vector.
 
-    Tokens are element paths, and texts together with their path.  The digest is
+    Tokens are element paths, and texts together with their path.  An element has
+    the size of its two tags, a text that of its words.  The digest is
     the exclusive or, over pages, of a hash of the page and the token's count in it, so
     two tokens share a digest when they occur equally often on every page, and
     parts of a host add up without bringing its pages together.  Texts seen on
@@ -77,41 +78,46 @@ def token_vectors(pages: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[str, int, bool], list[int]] = defaultdict(lambda: [0, 0])
+            seen: dict[tuple[str, int, int, int], list[int]] = defaultdict(lambda: [0, 0])
             for page_id, host, page in zip(*(c.to_pylist() for c in batch.columns)):
                 counts: Counter = Counter()
                 for path, text, *_ in text_nodes(page):
                     if path:
-                        counts[_code(path), False] += 1
-                        if text.strip():
-                            counts[_code(path + "\n" + " ".join(text.split())), True] += 1
-                for (token, is_text), n in counts.items():
-                    x = seen[host, token, is_text]
+                        element, words = _code(path), text.split()
+                        counts[element, 0, 2] += 1
+                        if words:
+                            counts[_code(path + "\n" + " ".join(words)), element, len(words)] += 1
+                for (token, element, size), n in counts.items():
+                    x = seen[host, token, element, size]
                     x[0] += 1
                     x[1] ^= _code(f"{page_id} {n}")
-            rows = [(h, t, s, n, v) for (h, t, s), (n, v) in seen.items() if n > 1 or not s]
+            rows = [(*k, n, v) for k, (n, v) in seen.items() if n > 1 or not k[2]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5,
-                                                (pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()))],
-                ["host", "token", "is_text", "pages", "vector"])
+                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, (pa.string(), *[pa.int64()] * 5))],
+                ["host", "token", "element", "size", "pages", "vector"])
 
-    return (pages.select("page_id", "host", "html").mapInArrow(run, "host string, token long, is_text boolean, pages long, vector long")
-            .groupBy("host", "token", "is_text").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector")))
+    return (pages.select("page_id", "host", "html").mapInArrow(run, "host string, token long, element long, size long, pages long, vector long")
+            .groupBy("host", "token", "element", "size").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector")))
 
 
-def templates(pages: DataFrame, share: float = 0.8, min_pages: int = 5) -> DataFrame:
+def templates(pages: DataFrame, share: float = 0.8, min_pages: int = 5, min_size: int = 3) -> DataFrame:
     """Per host, the fixed texts of its template.
 
-    Tokens with equal occurrence vectors form a class, which is valid when it is on
-    at least ``share`` of the host's pages.  Tokens carry the path of their
-    element, so valid classes nest by it into one template.  Hosts with fewer
-    than ``min_pages`` pages have no template.
+    Tokens with equal occurrence vectors form a class.  Classes on at least
+    ``share`` of the host's pages and of at least ``min_size`` tags and words make up the
+    template with all their texts; a smaller class may agree by chance, as a common
+    heading does, and belongs to the template only where it is nested in an
+    element of a class that does.  Hosts with fewer than ``min_pages`` pages have no template.
     """
     tokens = token_vectors(pages)
     hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") >= min_pages)
-    valid = tokens.join(hosts, "host").where(F.col("pages") >= share * F.col("host_pages"))
-    classes = valid.groupBy("host", "vector").agg(F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
+    frequent = tokens.join(hosts, "host").where(F.col("pages") >= share * F.col("host_pages"))
+    classes = frequent.groupBy("host", "vector").agg(
+        (F.sum("size") >= min_size).alias("large"), F.collect_list(F.struct("token", "element")).alias("tokens"))
+    return classes.groupBy("host").agg(
+        F.flatten(F.collect_list(F.when(F.col("large"), F.col("tokens.token")))).alias("template"),
+        F.flatten(F.collect_list(F.when(~F.col("large"), F.col("tokens")))).alias("small")).selectExpr(
+        "host", "concat(template, transform(filter(small, t -> array_contains(template, t.element)), t -> t.token)) as fixed")
 
 
 def main_text(page: str, fixed: frozenset[int]) -> str:
@@ -131,7 +137,7 @@ def main_text(page: str, fixed: frozenset[int]) -> str:
     for path, text, inside, furniture, link in nodes:
         if not text:
             close()
-        elif not furniture and (inside if bounded else not fixed or _code(path + "\n" + " ".join(text.split())) not in fixed):
+        elif not furniture and (inside or not bounded) and not (fixed and _code(path + "\n" + " ".join(text.split())) in fixed):
             block.append(text)
             linked += len(text) * link
     close()
@@ -141,8 +147,8 @@ def main_text(page: str, fixed: frozenset[int]) -> str:
 def extract_articles(pages: DataFrame) -> DataFrame:
     """The main text of each page.
 
-    Pages of a host share a template, found by ``templates``; its fixed texts and
-    the slots in menus, headers, footers, sidebars, notices, adverts, forms and
+    Pages of a host share a template, found by ``templates``; its fixed texts, also
+    those inside the article, and the slots in menus, headers, footers, sidebars, notices, adverts, forms and
     comments are left out.  Where a page marks its article, every other slot is
     left out too.  Null or empty html gives an empty text, a null url counts as a
     host of its own, and every input row gives one row; other columns

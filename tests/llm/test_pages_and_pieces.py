@@ -27,7 +27,8 @@ def test_archives_give_all_pages_back(spark, scratch):
 def test_articles(spark):
     frame = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class='ad'>Buy</div>"
              "%s<section id=comments><p>First!</p></section><footer>&copy; us</footer></body></html>")
-    rows = [(k, f"http://h.example/{k}", frame % f"<article><h1>Title {k}</h1><p>Fish &amp;\n  <b>chi</b>ps<br>now</p><script>var a='</p>'</script></article>")
+    story = "<p>Fish &amp;\n  <b>chi</b>ps<br>now</p><script>var a='</p>'</script>"
+    rows = [(k, f"http://h.example/{k}", frame % f"<article><h1>Title {k}</h1>{story if k == 3 else f'<p>Dish {k}</p>'}</article>")
             for k in range(6)]
     rows += [(10 + k, f"http://plain.example/{k}", frame % f"<div><p>Welcome to our site</p><p>Story {k} goes on</p></div>") for k in range(6)]
     rows += [(20, None, None), (21, "", "no markup &lt;here&gt;")]
@@ -38,6 +39,20 @@ def test_articles(spark):
     assert got[20].text == "" and got[21].text == "no markup <here>"
 
 
+def texts_of(spark, pages, partitions=2):
+    rows = [(k, f"http://h.example/{k}", page) for k, page in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)
+    return [r.text for r in extract_articles(frame).orderBy("page_id").collect()]
+
+
+def test_template_texts_inside_articles(spark):
+    page = "<body><article><h1>Title {0}</h1>{1}<p>Story {0} goes on.</p>{2}<p>Read our other stories</p></article></body>"
+    pages = [page.format(k, "<h2>Introduction</h2>" if k else "<h2>Start</h2><h2>More</h2>",
+                         "<p>Join the club today</p>" if k < 9 else "") for k in range(10)]
+    # a heading that most pages happen to share is a class of one word and stays
+    assert texts_of(spark, pages)[4] == "Title 4 Introduction Story 4 goes on."
+
+
 def test_pieces_equal_the_library(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     folder = os.environ.get("TOKENIZER_DIR")
