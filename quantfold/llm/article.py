@@ -7,6 +7,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +23,32 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s s
 ARTICLE = frozenset(["article", "main"])
 # Elements and names of elements that hold page furniture.
 FURNITURE = frozenset("head nav footer aside form button dialog menu".split())
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|footer|header|sidebar|"
-    r"comments?|cookies?|notice|consent|newsletter|subscribe|share|social|related|popup|modal)(?:$|[\s_-])", re.I)
+FURNITURE_WORD = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu\w*|breadcrumbs?|footer|sidebar|"
+                  r"comments?|cookies?|notice|consent|newsletter|subscribe|share|social|related|popup|modal)")
+# Words that say where furniture stands or what shape it has, not what else the element holds.
+PLACE_WORD = (r"(?:site|global|main|primary|secondary|top|bottom|left|right|sticky|box|bar|block|list|links?|items?|area|section|"
+              r"widget|container|wrap|wrapper|inner|buttons?|icons?|posts?|articles?|form|slot|unit|\d+)")
+FURNITURE_NAME = re.compile(rf"(?:{PLACE_WORD}[_-]+)*{FURNITURE_WORD}(?:[_-]+(?:{FURNITURE_WORD}|{PLACE_WORD}))*", re.I)
+HEADER_NAME = re.compile(rf"(?:{PLACE_WORD}[_-]+)*header(?:[_-]+{PLACE_WORD})*", re.I)
 
 
-def text_nodes(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
-    """Each text of a page with its path, and whether it lies in an article, in furniture or in a link.
+@lru_cache(maxsize=1 << 14)
+def furniture_names(names: str) -> tuple[bool, bool]:
+    """Whether one of an element's names stands for furniture, and whether one stands for a header."""
+    each = names.split()
+    return any(map(FURNITURE_NAME.fullmatch, each)), any(map(HEADER_NAME.fullmatch, each))
 
+
+def text_nodes(page: str) -> Iterator[tuple[str, str, int, bool, bool, bool]]:
+    """Each text of a page with its path, the number of its article, and whether it lies in furniture or in a link.
+
+    Articles inside another count as part of it; number 0 is outside all.  Furniture
+    around an article and furniture inside it are told apart, in this order.
     An empty path and text mark a block boundary.
     """
-    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
-    at = 0
+    stack: list[tuple[str, str, int, bool, bool, bool]] = [("", "", 0, False, False, False)]
+    at = articles = 0
+    found = False  # an article element outside furniture
     for m in TOKEN.finditer(page):
         if m.start() > at:
             yield stack[-1][1], page[at:m.start()], *stack[-1][2:]
@@ -42,7 +57,7 @@ def text_nodes(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
             continue
         name = m[3].lower()
         if name not in INLINE:
-            yield "", "", False, False, False
+            yield "", "", 0, False, False, False
         if m[2]:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == name:
@@ -51,13 +66,19 @@ def text_nodes(page: str) -> Iterator[tuple[str, str, bool, bool, bool]]:
         elif name not in VOID:
             if name == "p" and stack[-1][0] == "p":
                 stack.pop()
-            _, path, inside, furniture, link = stack[-1]
+            _, path, article, around, furniture, link = stack[-1]
             names = " ".join(x.strip("\"'") for x in NAMES.findall(m[4])) if m[4] else ""
-            furniture |= name in FURNITURE or name == "header" and not inside or bool(
-                names and name != "body" and FURNITURE_NAMES.search(names))
+            if name in ARTICLE and not article:
+                articles += 1
+                article, around, furniture = articles, furniture, False
+            named, header = furniture_names(names) if names else (False, False)
+            # the first article is the page's own whatever it is called; later ones can be comments or adverts
+            own = name in ("html", "body", "main") or name == "article" and not found
+            furniture |= name in FURNITURE or not article and (name == "header" or header and not own) or named and not own
+            found |= name == "article" and not furniture and not around
             if name not in INLINE and len(stack) < 60:
                 path += f"/{name}" + (f".{names}" if names else "")
-            stack.append((name, path, inside or name in ARTICLE, furniture, link or name == "a"))
+            stack.append((name, path, article, around, furniture, link or name == "a"))
     if at < len(page):
         yield stack[-1][1], page[at:], *stack[-1][2:]
 
@@ -123,7 +144,13 @@ def templates(pages: DataFrame, share: float = 0.8, min_pages: int = 5, min_size
 def main_text(page: str, fixed: frozenset[int]) -> str:
     """Text of the slots that hold the article, blocks joined by one space."""
     nodes = list(text_nodes(page))
-    bounded = any(inside and not furniture for _, _, inside, furniture, _ in nodes)
+    sizes: Counter = Counter()
+    for _, text, article, around, furniture, _ in nodes:
+        if article and not furniture and text.strip():
+            sizes[article, around] += len(text)
+    # what holds the only articles of a page is no furniture: the longest of them is the page's own
+    own = {article for article, around in sizes if not around} or {article for (article, _), _ in sizes.most_common(1)}
+    bounded = bool(own)
     blocks, block, linked = [], [], 0
 
     def close() -> None:
@@ -134,10 +161,10 @@ def main_text(page: str, fixed: frozenset[int]) -> str:
             blocks.append(text)
         block, linked = [], 0
 
-    for path, text, inside, furniture, link in nodes:
+    for path, text, article, _, furniture, link in nodes:
         if not text:
             close()
-        elif not furniture and (inside or not bounded) and not (fixed and _code(path + "\n" + " ".join(text.split())) in fixed):
+        elif not furniture and (not bounded or article in own) and not (fixed and _code(path + "\n" + " ".join(text.split())) in fixed):
             block.append(text)
             linked += len(text) * link
     close()
@@ -150,7 +177,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Pages of a host share a template, found by ``templates``; its fixed texts, also
     those inside the article, and the slots in menus, headers, footers, sidebars, notices, adverts, forms and
     comments are left out.  Where a page marks its article, every other slot is
-    left out too.  Null or empty html gives an empty text, a null url counts as a
+    left out too; what holds the article never counts as furniture.  Null or empty html gives an empty text, a null url counts as a
     host of its own, and every input row gives one row; other columns
     are not read.
     """

@@ -53,6 +53,15 @@ def test_template_texts_inside_articles(spark):
     assert texts_of(spark, pages)[4] == "Title 4 Introduction Story 4 goes on."
 
 
+def test_names_of_elements_around_the_article(spark):
+    pages = ["<body class='has-sidebar'><div class='content-with-sidebar'><article class='post comments-open'>"
+             "<div class='entry-header'><h1>One</h1></div><p>Text.</p><div class='share-buttons'>Tweet</div></article></div></body>",
+             "<div class='modal'><article class='notice'><p>Two</p></article><div class='site-footer'>Us</div></div>",
+             "<main><article class='notice'>Three</article><p>End</p><article class='comment'>First!</article></main>",
+             "<div class='with-menu'><p>Four</p><div class='cookie-notice'>Cookies</div></div>"]
+    assert texts_of(spark, pages) == ["One Text.", "Two", "Three End", "Four"]
+
+
 def test_pieces_equal_the_library(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     folder = os.environ.get("TOKENIZER_DIR")
