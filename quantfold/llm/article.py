@@ -94,8 +94,7 @@ def token_vectors(pages: DataFrame) -> DataFrame:
     the size of its two tags, a text that of its words.  The digest is
     the exclusive or, over pages, of a hash of the page and the token's count in it, so
     two tokens share a digest when they occur equally often on every page, and
-    parts of a host add up without bringing its pages together.  Texts seen on
-    one page only of a task are left out: no template text is that rare.
+    parts of a host add up without bringing its pages together.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +111,7 @@ def token_vectors(pages: DataFrame) -> DataFrame:
                     x = seen[host, token, element, size]
                     x[0] += 1
                     x[1] ^= _code(f"{page_id} {n}")
-            rows = [(*k, n, v) for k, (n, v) in seen.items() if n > 1 or not k[2]]
+            rows = [(*k, n, v) for k, (n, v) in seen.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, (pa.string(), *[pa.int64()] * 5))],
                 ["host", "token", "element", "size", "pages", "vector"])
@@ -130,7 +129,8 @@ def templates(pages: DataFrame, share: float = 0.8, min_pages: int = 5, min_size
     heading does, and belongs to the template only where it is nested in an
     element of a class that does.  Hosts with fewer than ``min_pages`` pages have no template.
     """
-    tokens = token_vectors(pages)
+    # rare tokens go before the join, but only once the counts of all tasks are added up
+    tokens = token_vectors(pages).where(F.col("pages") >= share * min_pages)
     hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") >= min_pages)
     frequent = tokens.join(hosts, "host").where(F.col("pages") >= share * F.col("host_pages"))
     classes = frequent.groupBy("host", "vector").agg(

@@ -62,6 +62,11 @@ def test_names_of_elements_around_the_article(spark):
     assert texts_of(spark, pages) == ["One Text.", "Two", "Three End", "Four"]
 
 
+def test_template_of_pages_in_many_tasks(spark):
+    pages = [f"<div><p>Welcome to our site</p><p>Story {k} goes on</p></div>" for k in range(8)]
+    assert texts_of(spark, pages, 8) == texts_of(spark, pages, 1) == [f"Story {k} goes on" for k in range(8)]
+
+
 def test_pieces_equal_the_library(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     folder = os.environ.get("TOKENIZER_DIR")
