@@ -140,6 +140,22 @@ def test_shards_are_minimax(docs, empty):
     assert minimax_shards(empty).count() == 0
 
 
+@pytest.mark.parametrize("copies", [(40,), (400,), (500, 300, 60)])
+def test_shards_are_even_beside_large_groups(spark, copies):
+    texts = [f"{k:084d}" for k in range(800)] + [f"{k:084d}" for k, n in enumerate(copies, 1000) for _ in range(n)]
+    got = minimax_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=20).collect()
+    loads = Counter()
+    for r in got:
+        loads[r.shard] += 1
+    assert sorted(loads) == list(range(20))
+    large = [n for n in copies if n > len(texts) / 20]
+    rest = sorted(loads.values())[:20 - len(large)]
+    # a shard misses the even share by at most half of the next group, and no group of the rest is larger than this
+    slack = max([1, *(n for n in copies if n not in large)]) / 2 + 1
+    assert sorted(loads.values())[20 - len(large):] == sorted(large)
+    assert all(abs(n - sum(rest) / len(rest)) <= slack for n in rest)
+
+
 def test_benchmark_items_are_found(spark, docs, empty):
     items = [(1, " ".join(ROWS[8][1].split()[:40])), (2, None), (3, ""), (4, "words that no document of this corpus has in it at all")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
