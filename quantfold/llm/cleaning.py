@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quantfold.llm.spans import Texts, packs, per_text, repeated, salted, window_texts, windows
 
 SYMBOLS = b"#*$%&|<>"
-# Phrases that mark a line as licence text or page furniture.
+# Phrases that mark a line as licence text or page furniture, if it has at most
+# SHORT_LINE words or at least PHRASE_SHARE of its words lie in such phrases.
+SHORT_LINE, PHRASE_SHARE = 20, 0.2
 BOILERPLATE = (b"all rights reserved", b"licensed under", b"general public license", b"terms of service",
                b"privacy policy", b"enable javascript", b"cookie policy", b"accept cookies", b"click here")
 
@@ -72,11 +74,13 @@ def judge(texts: list[bytes], max_loss: float) -> tuple[dict[str, np.ndarray], T
         | (capitals > 0.6 * (capitals + small)) & (words >= 5)        # shouting
     ) & (words > 0)
     low = data.tobytes().lower()
+    phrase_words = np.zeros(len(words), np.int64)
     for phrase in BOILERPLATE:
         at = low.find(phrase)
         while at >= 0:
-            failed[np.searchsorted(line_starts, at, "right") - 1] = True
+            phrase_words[np.searchsorted(line_starts, at, "right") - 1] += len(phrase.split())
             at = low.find(phrase, at + len(phrase))
+    failed |= (phrase_words > 0) & ((words <= SHORT_LINE) | (phrase_words >= PHRASE_SHARE * words))
     failed[full[again]] = True
     lost = np.bincount(line_text, weights=words * failed, minlength=t.n).astype(np.int64)
     out["base_failed"] = (n_words < 10) | (100 * out["n_repeat_words"] > 20 * n_words)
@@ -90,7 +94,7 @@ def clean_lines(docs: DataFrame, max_loss: float = 0.6, with_text: bool = True)
     """Figures and verdict of each document, and its text without the failing lines.
 
     A line fails when it is mostly symbols, shouting, table or menu cells,
-    licence or page furniture, long without punctuation, or a repeat of an
+    short or dense licence text or page furniture, long without punctuation, or a repeat of an
     earlier line.  A document is rejected when it has fewer than ten words,
     when over a fifth of its words lie in repeated five-word runs, or when
     more than ``max_loss`` of its words stood in failing lines.  A null or

@@ -123,6 +123,15 @@ def test_cleaning_drops_lines(spark):
     assert not got[2].kept
 
 
+def test_phrases_in_long_lines(spark):
+    prose = " ".join(f"Sentence {k} says that word{k} differs from thing{k}." for k in range(12))
+    rows = [(1, f"{prose} The privacy policy was discussed too."), (2, f"{prose}\nRead our privacy policy."),
+            (3, "Click here, accept cookies, read the privacy policy. " * 3 + prose[:150])]
+    got = {r.doc_id: r for r in clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].kept and got[1].text == rows[0][1]
+    assert got[2].text == prose and got[3].n_failed_lines == 1
+
+
 def test_shards_are_minimax(docs, empty):
     got = minimax_shards(docs, shards=7).collect()
     size = {d: len((t or "").encode()) + 16 for d, t, _ in ROWS}
