@@ -89,7 +89,7 @@ class Items:
         longest = int(self.words.max(initial=0))
         for start in range(0, len(words), PART_WORDS):
             part = words[start:start + PART_WORDS + longest - 1]
-            for size in {min(SHINGLE, n) for n in self.words.tolist() if n <= len(part)}:
+            for size in {x for x in np.minimum(self.words, SHINGLE).tolist() if x <= len(part)}:
                 self._search_part(part, start, size, threshold, best)
         return [(self.ids[k], *x) for k, x in best.items()]
 
@@ -97,22 +97,29 @@ class Items:
                      best: dict[int, tuple[float, int, int]]) -> None:
         shingles = windows(words, size)
         hits = np.concatenate([[0], np.cumsum(self.holds(shingles))])
-        at, n_words = [], []
+        at, n_words, counts = [], [], []
         for n in np.unique(self.words[np.minimum(self.words, SHINGLE) == size]).tolist():
             count = n - size + 1
             # a window this similar shares at least so many of its shingles with the item
             least = 2 * threshold / (1 + threshold) * count
             if n <= len(words):
                 at.append(np.flatnonzero(hits[count:] - hits[:-count] >= least - 1e-9))
-                n_words.append(np.full(len(at[-1]), n))
-        at, n_words = np.concatenate(at), np.concatenate(n_words)
-        if not len(at):
+                counts.append(np.full(len(at[-1]), count))
+            elif start == 0 and len(shingles) >= threshold * count and (
+                    hits[-1] >= threshold / (1 + threshold) * (len(shingles) + count) - 1e-9):
+                # a text shorter than the item is one window
+                at.append(np.zeros(1, np.int64))
+                counts.append(np.full(1, len(shingles)))
+            else:
+                continue
+            n_words.append(np.full(len(at[-1]), n))
+        if not sum(map(len, at)):
             return
-        counts = n_words - size + 1
+        at, n_words, counts = map(np.concatenate, (at, n_words, counts))
         for w, k in self.near(fingerprints(shingles, at, counts), n_words).tolist():
             s = similarity(shingles[at[w]:at[w] + counts[w]], self.shingles[k])
             if s >= threshold and s > best.get(k, (0,))[0]:
-                best[k] = (s, start + int(at[w]), int(n_words[w]))
+                best[k] = (s, start + int(at[w]), int(counts[w]) + size - 1)
 
 
 def _blocks(benchmark: DataFrame, item_bytes: int) -> Iterator[list[tuple[int, str]]]:
@@ -132,7 +139,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     """Documents that hold a benchmark item, with the most similar window of words.
 
     Words are lower-cased (A-Z) and compared by five-word shingles; an item of
-    fewer words is one shingle.  Every window as long as the item that shares
+    fewer words is one shingle.  A document shorter than an item is compared whole.  Every window as long as the item that shares
     enough shingles with the benchmark is fingerprinted; a multi-index finds all items within 23 of
     64 bits, and the weighted Jaccard similarity of the shingles decides.
     The benchmark is the query set: it is searched in blocks of ``item_bytes``,

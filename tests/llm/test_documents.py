@@ -175,6 +175,15 @@ def test_benchmark_items_are_found(spark, docs, empty):
     assert benchmark_matches(empty, benchmark).count() == 0
 
 
+def test_documents_shorter_than_the_item(spark):
+    words = [f"word{k}" for k in range(50)]
+    texts = [" ".join(words[:k] + words[k + 1:]) for k in (0, 25, 49)] + [" ".join(words[:30]), "word1 word2"]
+    found = benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                              spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, round(r.similarity, 2), r.first_word, r.n_words) for r in found) == [
+        (0, 7, 0.98, 0, 49), (1, 7, 0.82, 0, 49), (2, 7, 0.98, 0, 49)]
+
+
 def test_quality_on_held_out_rows(spark, empty):
     rng = random.Random(1)
     # good texts are made-up prose, bad ones made-up tables and repeats
