@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from quantfold.session import checkpoint_root
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# A name, without the ending 's.
+NAME = r"\p{Lu}(?:\p{L}|['-](?!s(?!\p{L}))\p{L})+"
 # What counts as personal data or a secret, as alternatives of one pattern.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,64}(?![\p{L}\p{N}])",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4})(?!\d)",
     "card": r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
+    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,5}|\(\d{3}\) ?\d{3}-\d{4})(?!\d)",
+    # without a country code: 3-3-4 digits, or at least 9 digits from a leading zero, but no dates
+    "national phone": r"(?<!\d)(?<!\d[.,/:-])(?:(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+                      r"|(?!\d\d[./-]\d\d[./-]\d{4})(?=0(?:[ ./-]?\d){8})0\d{1,4}(?:[ ./-]?\d{2,8}){1,5}"
+                      r"|\(0\d{1,4}\) ?\d{2,8}(?:[ .-]?\d{2,4}){0,3})(?![.,/:-]?\d)",
     "person": r"(?<!\p{L})(?:Mr\.|Mrs\.|Ms\.|Miss|Herr|Frau|Monsieur|Madame|Señora?|г-н|г-жа|Г-н|Г-жа) "
-              r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+              rf"{NAME}(?: {NAME})?",
 }
 PATTERN = "|".join(PATTERNS.values())
+# Endings that Russian surnames take after ов, ев and ин.
+ENDINGS = "а|у|ым|ой|е"
 FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Señora|г-жа|Г-жа)"
 
 # Given names by gender and script, and syllables that surnames are built from.
@@ -61,13 +69,24 @@ ENTITIES = rf"""case
     when contains(m, '@') then array(concat('email:', lower(m)))
     when m rlike '^[0-9A-Fa-f]{{32,}}$' then array(concat('secret:', lower(m)))
     when m rlike '^[0-9]+([.][0-9]+){{3}}$' then array(concat('ip:', m))
-    when m rlike '^[+(]' then array(concat('phone:', regexp_replace(m, '[^0-9]', '')))
+    when m rlike '^[+(]' or m rlike '^[0-9]' and length(regexp_replace(m, '[^0-9]', '')) < 13 then array(concat('phone:', regexp_replace(m, '[^0-9]', '')))
     when m rlike '^[0-9]' then array(concat('card:', regexp_replace(m, '[^0-9]', '')))
     else transform(slice(split(m, ' '), 2, 2), (w, i) -> concat(
         if(i = size(split(m, ' ')) - 2, 'surname-', if(m rlike '{FEMALE}', 'given-f-', 'given-m-')),
         if(w rlike '\\p{{IsCyrillic}}', 'cyrillic:', 'latin:'),
         lower(if(i = size(split(m, ' ')) - 2 and w rlike '\\p{{IsCyrillic}}', regexp_replace(w, '(ов|ев|ин)а$', '$1'), w)))) end"""
 
+# A name m that stands alone, by the person of that name in the same text; Russian surnames keep their ending.
+BARE_STEM = f"regexp_replace(lower(m), '(ов|ев|ин)({ENDINGS})$', '$1')"
+BARE = f"""coalesce(s[concat('surname-latin:', lower(m))],
+        concat(s[concat('surname-cyrillic:', {BARE_STEM})], 'ов', substr(m, length({BARE_STEM}) + 1)),
+        {", ".join(f"s[concat('given-{k}:', lower(m))]" for k in GIVEN)}, m)"""
+
+# What joins PATTERN in a text with the surrogates s: names found in it also count without a form of address.
+BARE_NAMES = rf"""concat('|(?<!\\p{{L}})(?=\\p{{Lu}})(?iu:(?:', nullif(array_join(transform(
+    filter(map_keys(s), k -> k like 'surname-%' or k like 'given-%'),
+    k -> concat(substring_index(k, ':', -1), if(k rlike '^surname-cyrillic.*(ов|ев|ин)$', '(?:{ENDINGS})?', ''))), '|'), ''), '))(?!\\p{{L}})')"""
+
 # The mention m rewritten with the surrogates in the map s: digits go into its own punctuation, capitals stay.
 REWRITTEN = f"""case
     when m rlike '^[0-9A-Fa-f]{{32,}}$|@' then if(m = upper(m), upper(s[({ENTITIES})[0]]), s[({ENTITIES})[0]])
@@ -75,6 +94,7 @@ REWRITTEN = f"""case
     when m rlike '^[0-9+(]' then aggregate(split(m, ''), named_struct('t', '', 'n', 1),
         (a, c) -> if(c rlike '[0-9]', named_struct('t', concat(a.t, substr(s[({ENTITIES})[0]], a.n, 1)), 'n', a.n + 1),
                      named_struct('t', concat(a.t, c), 'n', a.n)), a -> a.t)
+    when not contains(m, ' ') then {BARE}
     else concat_ws(' ', split(m, ' ')[0], array_join(transform({ENTITIES}, e -> concat(s[e],
         if(e like 'surname-cyrillic%', if(m rlike '{FEMALE}', 'ова', 'ов'), ''))), ' ')) end"""
 
@@ -107,7 +127,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and the number of mentions in ``n_replaced``.
 
     E-mail and network addresses, phone and card numbers, hexadecimal secrets
-    and names after a form of address are found.  One entity has one surrogate in
+    and names after a form of address are found, and these names also where they
+    stand alone in the same text.  One entity has one surrogate in
     all documents however it is written, and different entities have different ones.
     Names keep gender and script; numbers keep length and punctuation.
     Texts without personal data, empty and null ones stay as they are.
@@ -123,10 +144,11 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("s"))
     # texts fall into the parts between mentions and the mentions themselves
     joined = docs.withColumn("_row", row).join(maps, "_row", "left")
-    mentions = F.when(F.col("s").isNotNull(), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))
+    joined = joined.withColumn("_pattern", F.concat(F.lit(PATTERN), F.coalesce(F.expr(BARE_NAMES), F.lit(""))))
+    mentions = F.when(F.col("s").isNotNull(), F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
     joined = joined.withColumn("_mentions", mentions)
     text = F.when(F.col("s").isNull(), F.col("text")).otherwise(F.array_join(F.zip_with(
-        F.split("text", PATTERN, -1), F.expr(f"transform(_mentions, m -> {REWRITTEN})"),
+        F.split("text", F.col("_pattern"), -1), F.expr(f"transform(_mentions, m -> {REWRITTEN})"),
         lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""))
     return joined.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
                          F.coalesce(F.size("_mentions"), F.lit(0)).alias("n_replaced"))

@@ -217,3 +217,20 @@ def test_surrogates(spark, docs, empty):
     same = with_surrogates(docs, "key").collect()
     assert {(r.doc_id, r.text) for r in same} == {(d, t) for d, t, _ in ROWS}
     assert with_surrogates(empty, "key").count() == 0
+
+
+def test_national_phones_and_bare_names(spark):
+    # every name and number here is made up for the test
+    phones = ["212-555-0123", "030 1234567", "+33 1 23 45 67 89", "01 23 45 67 89", "1-800-555-0123", "(030) 1234567"]
+    others = "On 01.02.2024 and 2024-01-05 they sold 1,234,567 at 0.123456789."
+    texts = ["; ".join(phones), others + " Call 212-555-0123.", "Mrs. Anna Smith's boat. Smith said that Anna Smith and SMITH left the blacksmith.",
+             "Г-н Иванов пришёл. Позже видели Иванова.", "Smith is not named here."]
+    got = [r.text for r in with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert re.sub(r"\d", "0", got[0]) == re.sub(r"\d", "0", texts[0])
+    assert not any(a[-4:] == b[-4:] for a, b in zip(got[0].split("; "), phones))
+    assert got[1].startswith(others) and got[1][-5:] != "0123."
+    names = re.fullmatch(r"Mrs\. (\S+) (\w+)'s boat\. (\w+) said that (\S+) (\w+) and (\w+) left the blacksmith\.", got[2])
+    assert names[2] == names[3] == names[5] == names[6] != "Smith" and names[1] == names[4] != "Anna"
+    names = re.fullmatch(r"Г-н (\w+)ов пришёл\. Позже видели (\w+)ова\.", got[3])
+    assert names[1] == names[2] != "Иван"
+    assert got[4] == texts[4]
