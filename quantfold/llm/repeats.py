@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantfold.llm.spans import Texts, mix, packs
+from quantfold.llm.spans import PACK_BYTES, Texts, mix, packs
 from quantfold.llm.suffixes import suffix_array
 from quantfold.session import fresh_dir
 
 SHARD_BYTES = 6_000_000
+SEGMENT = "row long, anchor long, content long, start int, stop int"
 
 
 def window_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -79,8 +81,47 @@ def repeated_starts(segments: list[bytes], copies: np.ndarray, length: int) -> l
     return out
 
 
-def repeated_spans(rows: DataFrame, length: int, anchor: int, work: str) -> DataFrame:
-    """Where repeated strings start in each text: columns ``row`` and ``spans``."""
+def shared_segments(segments: DataFrame, path: str) -> DataFrame:
+    """The segments whose anchor occurs more than once, with the bytes of all segments of that anchor; stored at ``path``."""
+    shared = segments.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("stop") - F.col("start")).alias("bytes"))
+    # stored first: a join right after the aggregate could not split the segments of one anchor over tasks
+    shared.where("n > 1").select("anchor", "bytes").write.parquet(f"{path}-anchors")
+    spark = segments.sparkSession
+    segments.join(spark.read.parquet(f"{path}-anchors"), "anchor").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def cut_again(rows: DataFrame, segments: DataFrame, length: int, anchor: int) -> DataFrame:
+    """The same starts of strings as in ``segments``, cut by anchors of ``anchor`` bytes."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in packs(batches):
+            parts, row, start = [], [], []
+            for k, text, places in zip(batch.column("row").to_pylist(), texts, batch.column("places").to_pylist()):
+                for x in places:
+                    parts.append(text[x["start"]:x["stop"]])
+                    row.append(k)
+                    start.append(x["start"])
+            # overlapping segments can hold many times the bytes of their texts
+            ends = np.cumsum([len(x) for x in parts])
+            for a, b in pairwise([0, *(np.flatnonzero(np.diff(ends // PACK_BYTES)) + 1).tolist(), len(parts)]):
+                s = anchored_segments(parts[a:b], length, anchor)
+                base = np.array(start[a:b])[s["text"]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.array(row[a:b])[s["text"]]), pa.array(s["anchor"]), pa.array(s["content"]),
+                     pa.array(base + s["start"], pa.int32()), pa.array(base + s["stop"], pa.int32())],
+                    ["row", "anchor", "content", "start", "stop"])
+
+    places = segments.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("places"))
+    return rows.dropDuplicates(["row"]).join(places, "row").select("row", "text", "places").mapInArrow(cut, SEGMENT)
+
+
+def repeated_spans(rows: DataFrame, length: int, anchor: int, work: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Where repeated strings start in each text: columns ``row`` and ``spans``.
+
+    A passage shared by many texts gives its anchors many segments that differ in
+    the text around it.  Anchors with more than ``shard_bytes`` of distinct segments are
+    cut again by longer ones, which leave less room for context, up to whole strings.
+    """
     spark = rows.sparkSession
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +131,19 @@ def repeated_spans(rows: DataFrame, length: int, anchor: int, work: str) -> Data
                 [batch.column("row").take(pa.array(s["text"])), pa.array(s["anchor"]), pa.array(s["content"]),
                  pa.array(s["start"], pa.int32()), pa.array(s["stop"], pa.int32())], ["row", "anchor", "content", "start", "stop"])
 
-    rows.mapInArrow(cut, "row long, anchor long, content long, start int, stop int").write.parquet(f"{work}/segments")
-    segments = spark.read.parquet(f"{work}/segments")
-    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    segments.join(shared, "anchor", "left_semi").write.parquet(f"{work}/shared")
-    segments = spark.read.parquet(f"{work}/shared")
+    rows.mapInArrow(cut, SEGMENT).write.parquet(f"{work}/segments")
+    segments = shared_segments(spark.read.parquet(f"{work}/segments"), f"{work}/shared")
+    for wider in sorted({max(anchor, length - x) for x in (length * 3 // 8, length // 25, 0)} - {anchor}):
+        hot = (segments.where(F.col("bytes") > shard_bytes).dropDuplicates(["anchor", "content"])
+               .groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start")).alias("distinct_bytes"))
+               .where(F.col("distinct_bytes") > shard_bytes).select("anchor"))
+        hot.write.parquet(f"{work}/hot-{wider}")
+        hot = spark.read.parquet(f"{work}/hot-{wider}")
+        if not hot.head(1):
+            break
+        again = cut_again(rows, segments.join(hot, "anchor", "left_semi"), length, wider)
+        again = shared_segments(again, f"{work}/shared-{wider}")
+        segments = segments.join(hot, "anchor", "left_anti").unionByName(again)
     # equal segments are sorted once, with their number
     distinct = segments.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "start", "stop")).alias("one"))
@@ -115,7 +164,7 @@ def repeated_spans(rows: DataFrame, length: int, anchor: int, work: str) -> Data
         # rows come ordered by anchor; a shard ends between two anchors
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= SHARD_BYTES and row[0] != waiting[-1][0]:
+                if size >= shard_bytes and row[0] != waiting[-1][0]:
                     yield found()
                     waiting, size = [], 0
                 waiting.append(row)
@@ -132,7 +181,8 @@ def repeated_spans(rows: DataFrame, length: int, anchor: int, work: str) -> Data
                                                         (F.col("start") + F.col("run.stop")).alias("stop"))).alias("spans")))
 
 
-def without_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, with_text: bool = True) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, with_text: bool = True,
+                    shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Each document without the bytes of long strings that occur more than once.
 
     A byte goes when some ``length``-byte string over it also starts anywhere else,
@@ -143,7 +193,7 @@ def without_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, with_
     """
     rows = docs.selectExpr("cast(doc_id as long) doc_id", "coalesce(cast(text as string), '') as text")
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(rows.select("row", "text"), length, anchor, fresh_dir(docs.sparkSession, "repeats"))
+    spans = repeated_spans(rows.select("row", "text"), length, anchor, fresh_dir(docs.sparkSession, "repeats"), shard_bytes)
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

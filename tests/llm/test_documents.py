@@ -13,7 +13,7 @@ from quantfold.llm.cleaning import clean_lines
 from quantfold.llm.decontamination import benchmark_matches
 from quantfold.llm.jaccard import similarity_groups
 from quantfold.llm.quality import train, with_scores
-from quantfold.llm.repeats import without_repeats
+from quantfold.llm.repeats import repeated_spans, without_repeats
 from quantfold.llm.sharding import minimax_shards
 from quantfold.llm.suffixes import suffix_array
 from quantfold.llm.surrogates import with_surrogates
@@ -55,7 +55,8 @@ def empty(docs):
     return docs.where("false")
 
 
-def test_repeats_equal_brute_force(docs, empty):
+@pytest.mark.parametrize("shard_bytes", [2000, 6_000_000])
+def test_repeats_equal_brute_force(docs, empty, shard_bytes):
     texts = {d: (t or "").encode() for d, t, _ in ROWS}
     seen = Counter(t[i:i + 400] for t in texts.values() for i in range(len(t) - 399))
     expected = {}
@@ -66,11 +67,24 @@ def test_repeats_equal_brute_force(docs, empty):
                 gone[i:i + 400] = True
         kept = bytes(b for b, g in zip(t, gone) if not g)
         expected[d] = (len(t), int(gone.sum()), int((gone[:-1] & ~np.append(False, gone[:-2])).sum()), hashlib.sha256(kept).hexdigest(), kept)
-    got = {r[0]: (*r[1:5], bytes(r[5])) for r in without_repeats(docs).collect()}
+    got = {r[0]: (*r[1:5], bytes(r[5])) for r in without_repeats(docs, shard_bytes=shard_bytes).collect()}
     assert got == expected
     assert without_repeats(empty).count() == 0
 
 
+def test_shared_passage_is_spread_over_shards(spark, scratch):
+    rng = random.Random(7)
+    passage, *around = ("".join(rng.choices("abcdefgh ", k=n)) for n in [600] + [500] * 400)
+    rows = spark.createDataFrame([(k, around[2 * k] + passage + around[2 * k + 1]) for k in range(200)], "row long, text string")
+    spans = {r.row: r.spans for r in repeated_spans(rows, 400, 128, scratch, 20_000).collect()}
+    covered = {k: {i for x in v for i in range(x.start, x.stop)} for k, v in spans.items()}
+    assert len(covered) == 200 and all(set(range(500, 701)) <= v <= set(range(490, 711)) for v in covered.values())
+    # the passage's first anchors are too large for a shard, the last ones are not
+    largest = [spark.read.parquet(f"{scratch}/{name}").dropDuplicates(["anchor", "content"]).groupBy("anchor")
+               .agg(F.sum(F.col("stop") - F.col("start")).alias("n")).agg(F.max("n")).first()[0] for name in ("shared", "shared-400")]
+    assert largest[0] > 20_000 >= largest[1]
+
+
 @pytest.mark.parametrize("in_memory", [2, 1 << 20])
 def test_suffix_array_equals_sorting(in_memory):
     rng = np.random.default_rng(5)
