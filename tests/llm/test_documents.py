@@ -25,7 +25,10 @@ def corpus() -> list[tuple]:
     """Random prose with copies, edits, shared passages and odd rows."""
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefghinorst", k=rng.randint(2, 9))) for _ in range(400)]
-    prose = lambda n: " ".join(rng.choices(words, k=n)) + "."
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choices(words, k=n)) + "."
+
     passage = prose(90)
     texts = [None, "", "  \n ", "one two", "One TWO", "é" * 900, "a" * 1500, "x y " * 300]
     for _ in range(25):
