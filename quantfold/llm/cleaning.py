@@ -61,7 +61,9 @@ def judge(texts: list[bytes], max_loss: float) -> tuple[dict[str, np.ndarray], T
 
     bounds = np.append(line_starts, len(data))
     upper, lower = (data >= 65) & (data <= 90), (data >= 97) & (data <= 122)
-    count = lambda flags: per_text(flags, bounds)
+    def count(flags: np.ndarray) -> np.ndarray:
+        return per_text(flags, bounds)
+
     capitals, small = count(upper), count(lower)
     bars, marks, stops = count(data == 124), count(symbol), count(_in(data, b".,;:!?") | (data >= 0xE2))
     size = np.maximum(words, 1)

@@ -122,7 +122,9 @@ def read_archives(bundles: DataFrame) -> DataFrame:
     """
     schema = ("page_id long, url string, record_type string, payload_digest string, payload_bytes long, "
               "refers_to long, payload binary")
-    number = lambda urn: None if urn is None or urn.endswith(":None>") else int(urn[len("<urn:page:"):-1])
+    def number(urn: str | None) -> int | None:
+        return None if urn is None or urn.endswith(":None>") else int(urn[len("<urn:page:"):-1])
+
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),

@@ -204,7 +204,9 @@ def test_documents_shorter_than_the_item(spark):
 def test_quality_on_held_out_rows(spark, empty):
     rng = random.Random(1)
     # good texts are made-up prose, bad ones made-up tables and repeats
-    word = lambda: "".join(rng.choices("aeinorst", k=5))
+    def word() -> str:
+        return "".join(rng.choices("aeinorst", k=5))
+
     good = [" ".join(word() for _ in range(rng.randint(1, 80))) + "." for _ in range(150)]
     bad = [" | ".join(word() for _ in range(20)) for _ in range(75)] + [(word() + " ") * 40 for _ in range(75)]
     rows = [(k, t, int(k < 150)) for k, t in enumerate(good + bad)]
