@@ -5,6 +5,8 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +17,17 @@ from tokenizers import Tokenizer
 CAPACITY = 2048
 GROUP = 128  # windows balanced together
 END_ID = 1
-KNOWN_WORDS = 1 << 20  # words whose ids a task remembers before it starts anew
+KNOWN_WORDS = 1 << 19  # words whose ids a process remembers before it starts anew
+MARKS = ".,;:!?#$%&*"  # what often follows a word
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordIds:
     """Token ids of texts, each distinct word encoded once.
 
-    For tokenizers that drop white space and never join what it parts, such as BPE with word ends: the ids of a
-    text are those of its words in a row.
+    For tokenizers that drop white space and never join letters with other characters or what white space parts, such as BPE
+    with word ends: the ids of a text are those of its words in a row, and a word's those of its letters and of the
+    marks behind them.
     """
 
     def __init__(self, path: str):
@@ -34,23 +38,52 @@ class WordIds:
         self.number: dict[str, int] = {}
         self.ids, self.first = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def remember(self, words: list[str], ids: np.ndarray, sizes: list[int]) -> None:
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.first = np.append(self.first, self.first[-1] + np.cumsum(sizes, dtype=np.int64))
+
+    def known(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of remembered words in a row, and how many each has."""
+        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        sizes = self.first[at + 1] - self.first[at]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.first[at] - ends + sizes, sizes)], sizes
+
+    def learn(self, words: list[str]) -> None:
+        marked = []
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if letters != word and letters[-1:].isalpha():
+                marked.append((word, letters, word[len(letters):]))
+        plain = dict.fromkeys(words)
+        for word, letters, marks in marked:
+            del plain[word]
+            plain[letters] = plain[marks] = None
+        new = [word for word in plain if word not in self.number]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        sizes = list(map(len, found))
+        self.remember(new, np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes)), sizes)
+        if marked:
+            ids, sizes = self.known([part for _, *parts in marked for part in parts])
+            self.remember([word for word, *_ in marked], ids, sizes.reshape(-1, 2).sum(1))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.number) > KNOWN_WORDS:
             self.forget()
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [w for w in dict.fromkeys(w for text in words for w in text) if w not in self.number]
+        by_text = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*by_text).difference(self.number)
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
-            self.first = np.append(self.first, self.first[-1] + np.cumsum([len(ids) for ids in found]))
-        out = []
-        for text in words:
-            at = np.fromiter(map(self.number.__getitem__, text), np.int64, len(text))
-            sizes = self.first[at + 1] - self.first[at]
-            ends = np.cumsum(sizes)
-            out.append(self.ids[np.arange(ends[-1]) + np.repeat(self.first[at] - ends + sizes, sizes)])
-        return out
+            self.learn(list(new))
+        ids, sizes = self.known(list(chain.from_iterable(by_text)))
+        ends = np.append(0, np.cumsum(sizes))[np.cumsum(list(map(len, by_text)))]
+        return np.split(ids, ends[:-1])
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The words that tasks of this process have met, so that each task needn't load and learn anew."""
+    return WordIds(path)
 
 
 def differencing(sizes: list[int], windows: int) -> np.ndarray:
@@ -164,7 +197,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     is the path of a tokenizer file that every executor can read; see :class:`WordIds` for the kind.
     """
     def partition(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         known: dict[int, tuple[int | None, np.ndarray]] = {}
         base = 0
 
