@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Months that the named trailing periods of the vendor reach back.
+PERIOD_MONTHS = {"1mo": 1, "1y": 12, "5y": 60, "20y": 240}
+
 
 def add_business_days(day: Column, k: Column) -> Column:
     """The k-th Monday-to-Friday date strictly after ``day`` (k >= 1).

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quantfold.functions.calendar import PERIOD_MONTHS
+from quantfold.operators import adjusted
 from quantfold.operators import indicators as ind
 from quantfold.operators import profile
 from quantfold.session import fresh_dir
@@ -14,7 +16,6 @@ from quantfold.sources import feed as feedlib
 from quantfold.sources.lineitem import bars_from_lines
 from quantfold.sources.tables import Tables, read_table
 
-PERIOD_MONTHS = {"1mo": 1, "1y": 12, "5y": 60, "20y": 240}
 PERIOD_BARS = {"1d": 1, "5d": 5}
 AS_OF = "2024-12-31"  # where trailing periods end unless told otherwise
 
@@ -33,18 +34,18 @@ def of_tickers(rows: DataFrame, tickers: list[str] | DataFrame | None) -> DataFr
 
 
 def clean(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
-          tickers: list[str] | DataFrame | None = None, period: str = "max",
-          as_of: dt.date | str = AS_OF) -> DataFrame:
+          tickers: list[str] | DataFrame | None = None, period: str | None = None,
+          as_of: dt.date | str | None = None) -> DataFrame:
     """The clean bars of a data folder (newest valid fetch per ticker and day).
 
     ``tickers`` and ``period`` (see :func:`trailing_period_of`) limit the bars; by
-    default all are kept.  A list of tickers and a period of months reach the
+    default all are kept.  With ``as_of`` alone, those up to that day are kept.  A list of tickers and a period of months reach the
     scan of the feed.  A DataFrame of tickers is joined to the newest rows, where it shares
     its shuffle with the windows per ticker instead of moving the whole feed.
     """
     t = Tables(spark, data_dir)
     bars = of_tickers(feedlib.clean_bars(t.bar_feed, t.downloads, columns), tickers)
-    return bars if period == "max" else trailing_period_of(bars, period, as_of)
+    return bars if period is None and as_of is None else trailing_period_of(bars, period or "max", as_of or AS_OF)
 
 
 def features(spark: SparkSession, data_dir: str, annualize: bool = False, **chosen) -> DataFrame:
@@ -88,6 +89,12 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedlib.bar_revisions(t.bar_feed, t.downloads)
 
 
+def adjusted_history(spark: SparkSession, data_dir: str, tickers: list[str] | None = None) -> DataFrame:
+    """One dividend-adjusted price history per series, as of its last day, with the factor of each day."""
+    t = Tables(spark, data_dir)
+    return adjusted.adjusted_history(of_tickers(feedlib.usable_rows(feedlib.checked_feed(t.bar_feed, t.downloads)), tickers))
+
+
 def bars_from_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in daily OHLCV bars per supplier from order lines."""
     return bars_from_lines(spark.read.parquet(f"{data_dir.rstrip('/')}/lineitem.parquet"))
@@ -112,6 +119,23 @@ def trailing_period_of(bars: DataFrame, period: str = "max",
     raise ValueError(f"unknown period {period!r}")
 
 
+def trailing_periods_of(bars: DataFrame, periods: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Like :func:`trailing_period_of`, with a period of its own for each series.
+
+    ``periods`` has ticker and period; a period without a known name counts as max.  Series it does not list are left out.
+    """
+    def lookup(lengths: dict[str, int]) -> Column:
+        return F.create_map(*[F.lit(x) for item in lengths.items() for x in item])[F.col("_period")]
+
+    day = F.lit(as_of).cast("date")
+    newest_first = Window.partitionBy("ticker").orderBy(F.col("date").desc())
+    limited = (bars.where(F.col("date") <= day)
+               .join(periods.select("ticker", F.coalesce("period", F.lit("max")).alias("_period")), "ticker")
+               .withColumn("_rank", F.row_number().over(newest_first)))
+    inside = F.coalesce(F.col("date") > F.add_months(day, -lookup(PERIOD_MONTHS)), F.col("_rank") <= lookup(PERIOD_BARS), F.lit(True))
+    return limited.where(inside).select(*bars.columns)
+
+
 def trailing_period(spark: SparkSession, data_dir: str, period: str = "max",
                     as_of: str = AS_OF) -> DataFrame:
     """Each series' clean bars within a named trailing period ending at ``as_of``."""

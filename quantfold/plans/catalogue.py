@@ -8,12 +8,14 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantfold.functions.columns import norm_ticker
+from quantfold.functions.columns import norm_ticker, utc_date
+from quantfold.operators import audit, gaps
 from quantfold.operators import catalogue as cat
 from quantfold.operators import indicators as ind
 from quantfold.operators import tracking
 from quantfold.operators.datasets import WINDOW_SIZE
-from quantfold.plans.bars import CLOSE_VOLUME, clean
+from quantfold.plans.bars import AS_OF, CLOSE_VOLUME, clean
+from quantfold.sources.feed import checked_feed
 from quantfold.sources.tables import Tables
 
 
@@ -155,13 +157,13 @@ def data_freshness(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31"
     t = Tables(spark, data_dir)
     day = F.lit(as_of).cast("date")
     fetches = (t.downloads.where((F.col("status") == "ok") & ~F.col("auto_adjust")
-                                 & (F.to_date("fetched_at") <= day))
+                                 & (utc_date("fetched_at") <= day))
                .groupBy(norm_ticker("ticker").alias("ticker"))
                .agg(F.max("fetched_at").alias("last_fetch")))
     last_bar = (clean(spark, data_dir, ["ticker", "date"]).where(F.col("date") <= day).groupBy("ticker")
                 .agg(F.max("date").alias("last_bar")))
     bar_age = F.datediff(day, F.col("last_bar"))
-    fetch_day = F.to_date(F.col("last_fetch"))
+    fetch_day = utc_date("last_fetch")
     return (t.symbols.select("ticker", "delisted_on")
             .join(fetches, "ticker", "left").join(last_bar, "ticker", "left")
             .select("ticker", "last_fetch", "last_bar",
@@ -169,3 +171,15 @@ def data_freshness(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31"
                     bar_age.alias("bar_age_days"),
                     (F.col("last_bar").isNull() | (bar_age > max_bar_age_days)
                      | F.coalesce(F.col("delisted_on") <= day, F.lit(False))).alias("stale")))
+
+
+def audit_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags, params, metrics, parents and models that searches should have recorded but did not."""
+    t = Tables(spark, data_dir)
+    return audit.missing_records(t.runs, t.run_metrics, t.model_store)
+
+
+def plan_backfill(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Trading days that each catalogue series lacks up to ``as_of``, and the shortest download that covers each gap."""
+    t = Tables(spark, data_dir)
+    return gaps.missing_days(gaps.returned_days(checked_feed(t.bar_feed, t.downloads)), t.symbols, as_of)

@@ -28,7 +28,7 @@ QUERIES = [
     "best_params", "loss_curves", "stream_loss_curves", "training_summary", "trial_durations",
     "resume_training", "series_status", "check_requests", "stream_check_requests",
     "safe_names", "list_instruments", "bars_with_names", "naive_baseline_metrics",
-    "load_best_models", "data_freshness",
+    "load_best_models", "data_freshness", "adjusted_history", "audit_run_records", "plan_backfill",
 ]
 
 

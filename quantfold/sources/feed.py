@@ -81,6 +81,12 @@ def usable_rows(checked: DataFrame) -> DataFrame:
                     "price_date", *BAR_COLUMNS, "download_id", "fetched_at"))
 
 
+def newest_order() -> Column:
+    """Fetch time and download id as one number: the newest fetch is the greatest, ties go to the larger id."""
+    return (F.unix_micros("fetched_at").cast("decimal(18,0)") * F.lit(f"{10 ** 19}").cast("decimal(20,0)")
+            + F.col("download_id")).cast("decimal(38,0)")
+
+
 def newest_per_day(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (ticker, date): the newest fetch, ties to the larger download.
 
@@ -95,10 +101,8 @@ def newest_per_day(rows: DataFrame, columns: list[str] | None = None) -> DataFra
     where a struct would have the whole feed sorted first.
     """
     keep = [c for c in (columns or CLEAN_COLUMNS) if c not in ("ticker", "date")]
-    order = (F.unix_micros("fetched_at").cast("decimal(18,0)") * F.lit(f"{10 ** 19}").cast("decimal(20,0)")
-             + F.col("download_id")).cast("decimal(38,0)")
     newest = [F.max_by(c, "_order").alias(c) for c in keep] or [F.lit(True).alias("_any")]
-    return (rows.withColumn("_order", order).groupBy("ticker", "date").agg(*newest)
+    return (rows.withColumn("_order", newest_order()).groupBy("ticker", "date").agg(*newest)
             .select("ticker", "date", *keep))
 
 
