@@ -170,12 +170,12 @@ def assign_batches(split: DataFrame, batch_size: int = 32, shuffle: bool = False
 
 
 def last_window(scaled: DataFrame, include_last: bool = False,
-                size: int = WINDOW_SIZE, cols: list[str] = FEATURES) -> DataFrame:
+                size: int = WINDOW_SIZE, cols: list[str] = FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
     """The seed window of each series' forecast, for series with a sequence.
 
     Default: rows n-61 .. n-2, the window of the last sequence, leaving the
     newest row out; ``include_last``: rows n-60 .. n-1.  Only the last
-    size + 1 rows of each series are collected.
+    size + 1 rows of each series are collected.  ``keep`` names columns that are the same on all rows of a series.
     """
     pos = with_position(scaled)
     last = F.col("n") - 1
@@ -183,11 +183,11 @@ def last_window(scaled: DataFrame, include_last: bool = False,
     hi = last - (0 if include_last else 1)
     rows = pos.where((F.col("n") > size) & (F.col("i") >= last - size))
     return (rows.groupBy("ticker")
-            .agg(F.max("date").alias("last_date"),
+            .agg(F.max("date").alias("last_date"), *[F.max(c).alias(c) for c in keep],
                  F.sort_array(F.collect_list(
                      F.struct(F.col("i"), feature_vector(cols).alias("v"),
                               F.col("i").between(lo, hi).alias("keep")))).alias("rows"))
-            .select("ticker", "last_date",
+            .select("ticker", "last_date", *keep,
                     F.transform(F.filter("rows", lambda r: r["keep"]), lambda r: r["v"])
                     .alias("x")))
 

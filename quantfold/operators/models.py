@@ -245,3 +245,44 @@ def recursive_backtest(rows: DataFrame, models: DataFrame, max_steps: int = 40,
     return (rows.groupBy("ticker")
             .cogroup(model_cols.groupBy("ticker"))
             .applyInPandas(per_series, BACKTEST_SCHEMA))
+
+
+FORECAST_SCHEMA = T.StructType([
+    T.StructField("state", T.StringType()),
+    T.StructField("step", T.IntegerType()),
+    T.StructField("scaled_pred", T.DoubleType()),
+])
+
+
+def forecast_windows(windows: DataFrame, models: DataFrame, batch: int = 256) -> DataFrame:
+    """Roll stored models forward from many seed windows each.
+
+    ``windows`` has state (a unique name), run_id, steps and x, a scaled window; ``models`` has run_id, shapes and weights.  The
+    windows of a model advance together, one batched forward pass per step.  About ``batch`` windows make a task's group,
+    so a model asked for very often spreads over tasks.
+    """
+    rows = windows.select("state", "run_id", "steps", "x")
+    groups = rows.groupBy("run_id").agg(F.ceil(F.count(F.lit(1)) / batch).alias("groups"))
+    placed = rows.join(groups, "run_id").select(*rows.columns, F.pmod(F.xxhash64("state"), F.col("groups")).alias("part"))
+    shapes = ["run_id", "input_size", "hidden_size", "num_layers", "weights"]
+    loaded = (models.select(*shapes).join(groups, "run_id")
+              .select(*shapes, F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part")))
+
+    def per_model(window_pdf: pd.DataFrame, model_pdf: pd.DataFrame) -> pd.DataFrame:
+        model = _model_of(model_pdf)
+        if model is None or window_pdf.empty:
+            return pd.DataFrame(columns=[f.name for f in FORECAST_SCHEMA.fields])
+        window = np.array([np.stack(x) for x in window_pdf["x"]], dtype=np.float32)
+        steps = window_pdf["steps"].to_numpy()
+        out = []
+        for step in range(1, int(steps.max()) + 1):
+            pred = lstm.predict(model, window)
+            asked = steps >= step
+            out.append(pd.DataFrame({"state": window_pdf["state"][asked], "step": np.int32(step), "scaled_pred": pred[asked]}))
+            new_row = window[:, -1].copy()
+            new_row[:, 0] = pred
+            window = np.concatenate([window[:, 1:], new_row[:, None]], axis=1)
+        return pd.concat(out, ignore_index=True)
+
+    return (placed.groupBy("run_id", "part").cogroup(loaded.groupBy("run_id", "part"))
+            .applyInPandas(per_model, FORECAST_SCHEMA))
