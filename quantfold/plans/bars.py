@@ -119,6 +119,11 @@ def trailing_period_of(bars: DataFrame, period: str = "max",
     raise ValueError(f"unknown period {period!r}")
 
 
+def period_name(period: Column) -> Column:
+    """A recorded period, or max where it isn't the name of one."""
+    return F.when(period.isin(*PERIOD_BARS, *PERIOD_MONTHS), period).otherwise("max")
+
+
 def trailing_periods_of(bars: DataFrame, periods: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Like :func:`trailing_period_of`, with a period of its own for each series.
 

@@ -60,10 +60,14 @@ def predict_validation(spark: SparkSession, data_dir: str, **chosen) -> DataFram
             .select("ticker", "date", "actual", "predicted"))
 
 
+def score_splits(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    """Actual, predicted and previous closes of each served model on training and validation."""
+    return _scores(spark, data_dir, ("train", "validation"), **chosen).where(F.col("kind") == "sequence")
+
+
 def regression_metrics(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
     """MSE, RMSE, MAE and R-squared of each served model per split."""
-    scores = _scores(spark, data_dir, ("train", "validation"), **chosen).where(F.col("kind") == "sequence")
-    return ev.regression_metrics(scores, ["ticker", "split"])
+    return ev.regression_metrics(score_splits(spark, data_dir, **chosen), ["ticker", "split"])
 
 
 def directional_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

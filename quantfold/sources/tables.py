@@ -78,6 +78,13 @@ MODEL_STORE = T.StructType([
     T.StructField("logged_at", T.TimestampType()),
 ])
 
+MODEL_SCALERS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("column", T.StringType()),
+    T.StructField("lo", T.DoubleType()),
+    T.StructField("hi", T.DoubleType()),
+])
+
 FORECAST_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),
@@ -94,6 +101,7 @@ SCHEMAS = {
     "runs": RUNS,
     "run_metrics": RUN_METRICS,
     "model_store": MODEL_STORE,
+    "model_scalers": MODEL_SCALERS,
     "forecast_requests": FORECAST_REQUESTS,
 }
 
