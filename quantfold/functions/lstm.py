@@ -260,14 +260,15 @@ def predict(model: LSTM, x: np.ndarray, batch_size: int = 512) -> np.ndarray:
 def train(model: LSTM, x_train: np.ndarray, y_train: np.ndarray, x_val: np.ndarray,
           y_val: np.ndarray, epochs: int, lr: float, batch_size: int,
           rng: np.random.Generator | None = None, prune_medians=None,
-          warmup: int = 5):
+          warmup: int = 5, record: list[list[float]] | None = None):
     """Mini-batch Adam on MSE; returns per-epoch train and validation losses.
 
     Training batches are shuffled each epoch when ``rng`` is given.  With
     ``prune_medians`` (per-epoch medians of earlier complete trials, NaN when
     none) training stops at the first epoch >= ``warmup`` whose best
     validation loss so far exceeds that epoch's median; the third return
-    value is that epoch or None.  A non-finite loss stops training.
+    value is that epoch or None.  A non-finite loss stops training.  ``record``
+    gets the losses of each epoch's batches, each from before the weights change on it.
     """
     opt = Adam(model.params, lr)
     train_losses, val_losses = [], []
@@ -282,6 +283,8 @@ def train(model: LSTM, x_train: np.ndarray, y_train: np.ndarray, x_val: np.ndarr
             loss, grads = model.loss_and_grads(x_train[idx], y_train[idx])
             batch_losses.append(loss)
             opt.step(model.params, grads)
+        if record is not None:
+            record.append(batch_losses)
         train_losses.append(float(np.mean(batch_losses)) if batch_losses else float("nan"))
         val = batched_mse(model, x_val, y_val, batch_size)
         val_losses.append(val)
