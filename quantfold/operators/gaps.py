@@ -31,12 +31,13 @@ def exchange_calendar(days: DataFrame, until: Column) -> DataFrame:
     span = days.groupBy("exchange").agg(F.min("date").alias("lo"), F.greatest(F.max("date"), until).alias("hi"))
     dates = span.select("exchange", F.explode(F.sequence("lo", "hi")).alias("date"))
     day = F.when(F.col("trading"), F.col("date"))
-    w = series_window("exchange")
+    before = series_window("exchange").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("exchange").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (dates.join(days.withColumn("trading", F.lit(True)), ["exchange", "date"], "left")
             .select("exchange", "date", F.coalesce("trading", F.lit(False)).alias("trading"),
-                    F.count(day).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-                    F.max(day).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("last_day"),
-                    F.min(day).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("next_day")))
+                    F.count(day).over(before).alias("before"),
+                    F.max(day).over(before).alias("last_day"),
+                    F.min(day).over(after).alias("next_day")))
 
 
 def shortest_period(day: Column, as_of: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.functions.columns import nan_to_null, norm_ticker, utc_date
+from quantfold.session import checkpoint_root
 
 BAR_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 CLEAN_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close",
@@ -148,28 +149,24 @@ def run_ingest(spark: SparkSession, feed: DataFrame, downloads: DataFrame,
                bars_path: str, quarantine_path: str) -> DataFrame:
     """Validate a feed, add to its quarantine and merge it into the bars table.
 
-    The bars table is partitioned by month and only months that the feed
+    The bars table is partitioned by year and only years that the feed
     touches are replaced.  Their merged rows are first written to a folder
-    beside the months, which readers of the table do not see, and then
+    beside the years, which readers of the table do not see, and then
     published.  A run that stops in between leaves them there and the next
     run merges them again; as the merge is an idempotent max, any number of
     stops and repeats gives the same table.
     """
-    rejected = quarantine(feed, downloads)
-    earlier = _read_if_exists(spark, quarantine_path)
-    if earlier is not None:
-        rejected = rejected.join(earlier.select("download_id", "price_date"), ["download_id", "price_date"], "left_anti")
-    rejected.select("download_id", "price_date", "ticker", "reason", "copies").write.mode("append").parquet(quarantine_path)
+    update_quarantine(spark, feed, downloads, quarantine_path)
 
-    candidates = _with_month(clean_bars(feed, downloads))
+    candidates = _with_year(clean_bars(feed, downloads))
     unpublished = f"{bars_path}/_unpublished"
     left_over = _read_if_exists(spark, unpublished)
     if left_over is not None:
-        candidates = candidates.unionByName(_with_month(left_over))
+        candidates = candidates.unionByName(_with_year(left_over))
     existing = _read_if_exists(spark, bars_path)
     if existing is not None:
-        touched = candidates.select("month").distinct()
-        candidates = candidates.unionByName(existing.join(touched, "month", "left_semi").select(*candidates.columns))
+        touched = candidates.select("year").distinct()
+        candidates = candidates.unionByName(existing.join(touched, "year", "left_semi").select(*candidates.columns))
     merged = f"{unpublished}/run={uuid.uuid4().hex}"
     newest_per_day(candidates).write.parquet(merged)
     publish(spark, merged, bars_path)
@@ -178,11 +175,34 @@ def run_ingest(spark: SparkSession, feed: DataFrame, downloads: DataFrame,
     return read_bars_table(spark, bars_path)
 
 
+def update_quarantine(spark: SparkSession, feed: DataFrame, downloads: DataFrame, path: str) -> None:
+    """Add the rejected rows of a feed to the quarantine table, and drop those that can be judged by now.
+
+    The table is partitioned by reason.  Only rows of an unknown download can ever turn out valid: their download may arrive later.  So only
+    that partition is replaced; it keeps the rows that this feed did not bring again.
+    """
+    key = ["download_id", "price_date"]
+    rejected = quarantine(feed, downloads).select(*key, "ticker", "copies", "reason")
+    earlier = _read_if_exists(spark, path)
+    if earlier is None:
+        rejected.write.partitionBy("reason").parquet(path)
+        return
+    checkpoint_root(spark)
+    rejected = rejected.checkpoint(eager=True)
+    unknown = F.col("reason") == "unknown_download"
+    waiting = earlier.where(unknown).select(*rejected.columns)
+    again = feed.join(waiting.select(*key), key, "left_semi").select(*key).distinct()
+    still = waiting.join(again, key, "left_anti").unionByName(rejected.where(unknown)).checkpoint(eager=True)
+    still.drop("reason").write.mode("overwrite").parquet(f"{path}/reason=unknown_download")
+    (rejected.where(~unknown).join(earlier.where(~unknown).select(*key), key, "left_anti")
+     .write.mode("append").partitionBy("reason").parquet(path))
+
+
 def publish(spark: SparkSession, merged: str, bars_path: str) -> None:
-    """Replace the months of the bars table that ``merged`` holds."""
-    (_with_month(spark.read.parquet(merged)).hint("rebalance", "month")
+    """Replace the years of the bars table that ``merged`` holds."""
+    (_with_year(spark.read.parquet(merged)).hint("rebalance", "year")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(bars_path))
+     .partitionBy("year").parquet(bars_path))
 
 
 def read_bars_table(spark: SparkSession, bars_path: str) -> DataFrame:
@@ -190,8 +210,8 @@ def read_bars_table(spark: SparkSession, bars_path: str) -> DataFrame:
     return spark.read.parquet(bars_path).select(*CLEAN_COLUMNS)
 
 
-def _with_month(bars: DataFrame) -> DataFrame:
-    return bars.select(*CLEAN_COLUMNS, F.date_format("date", "yyyy-MM").alias("month"))
+def _with_year(bars: DataFrame) -> DataFrame:
+    return bars.select(*CLEAN_COLUMNS, F.year("date").alias("year"))
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

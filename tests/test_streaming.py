@@ -126,6 +126,22 @@ def test_batch_ingest_is_idempotent_and_mergeable(spark, sf01, scratch):
     assert rejected == {(r["download_id"], r["price_date"]) for r in feedlib.quarantine(feed, t.downloads).collect()}
 
 
+def test_late_download_clears_its_rejected_rows(spark, sf01, scratch):
+    t = Tables(spark, sf01)
+    late = t.bar_feed.agg({"download_id": "max"}).first()[0]
+    bars_path, q_path = f"{scratch}/bars", f"{scratch}/quarantine"
+    feedlib.run_ingest(spark, t.bar_feed, t.downloads.where(f"download_id <> {late}"), bars_path, q_path)
+    waiting = spark.read.parquet(q_path).where("reason = 'unknown_download'")
+    assert {r["download_id"] for r in waiting.collect()} == {late}
+    # a feed without its rows leaves them listed
+    feedlib.run_ingest(spark, t.bar_feed.where(f"download_id <> {late}"), t.downloads, bars_path, q_path)
+    assert {r["download_id"] for r in spark.read.parquet(q_path).where("reason = 'unknown_download'").collect()} == {late}
+    feedlib.run_ingest(spark, t.bar_feed, t.downloads, bars_path, q_path)
+    columns = ["download_id", "price_date", "ticker", "reason", "copies"]
+    assert_same_rows([tuple(r) for r in spark.read.parquet(q_path).select(*columns).collect()],
+                     [tuple(r) for r in feedlib.quarantine(t.bar_feed, t.downloads).select(*columns).collect()])
+
+
 def test_ingest_recovers_from_a_stop_before_publishing(spark, sf01, scratch, monkeypatch):
     t = Tables(spark, sf01)
     old, new = t.bar_feed.where("download_id % 2 = 0"), t.bar_feed.where("download_id % 2 = 1")
