@@ -2,31 +2,36 @@
 
 Feed rows and download rows arrive as two unbounded streams, in any order:
 a download may arrive before or after its bars, and bars of a day may come
-from downloads fetched days later.  Both streams are unioned into one query
-whose ``foreachBatch`` maintains four logs, each written per batch id (a
-replayed batch rewrites the same folder, so it has no second effect):
+from downloads fetched days later.  Both streams are unioned and grouped by
+download.  The state of a download is a few values once it is known, and until
+then the bars that wait for it, however late it comes.  So a batch costs what it
+brings, not what came before it.
+
+Each feed row leaves the state once, judged by its download.  ``foreachBatch`` writes the rows to
+logs by batch id (a replayed batch rewrites the same folder, so it has no second effect):
 
-* ``downloads`` - every download row seen;
-* ``pending``   - feed rows that arrived before their download;
 * ``candidates`` - valid rows of ok, unadjusted downloads, normalized;
-* ``quarantine`` - rows of known downloads that failed validation.
-
-A feed row is resolved exactly once: in its own batch when its download is
-known by then, else in the batch that brings the download (it waits in
-``pending`` until then, however late).  The bars table is the newest
-candidate per (ticker, date); "newest wins" is an idempotent max, so the
-upsert is resolved when the table is read, each batch writes only its own
-new rows, and the result equals the batch ingestion over the same input.
-No state grows with anything but rows still waiting for their download.
+* ``quarantine`` - rows of known downloads that failed validation;
+* ``pending``    - rows that arrived before their download, for the record;
+* ``downloads``  - ids of the downloads seen.
+
+No batch reads them.  The bars table is the newest candidate per (ticker, date); "newest wins" is an
+idempotent max, so it is resolved when the table is read, and the result equals the batch ingestion over the same input.
+
+The state store keeps a row per download.  With very many of them, set ``spark.sql.streaming.stateStore.providerClass``
+to the RocksDB provider, which holds them on disk.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quantfold.session import fresh_dir
 from quantfold.sources import feed as feedlib
@@ -43,46 +48,64 @@ CANDIDATE = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+DOWNLOAD_ID = T.StructType([T.StructField("download_id", T.LongType())])
 QUARANTINE = T.StructType(BAR_FEED.fields + [T.StructField("reason", T.StringType())])
 
 
+JUDGED = "download_id long, bar string, fetched_at long, status string, auto_adjust boolean, kind string"
+HELD = "fetched_at long, status string, auto_adjust boolean, waiting array<string>"
+
+
 def _tagged(feed: DataFrame, downloads: DataFrame) -> DataFrame:
-    """One stream carrying both kinds of rows as optional structs."""
-    bar_t = T.StructType(BAR_FEED.fields)
-    dl_t = T.StructType(DOWNLOADS.fields)
-    bars = feed.select(F.struct(*[F.col(f.name) for f in BAR_FEED.fields]).alias("bar"),
-                       F.lit(None).cast(dl_t).alias("dl"))
-    dls = downloads.select(F.lit(None).cast(bar_t).alias("bar"),
-                           F.struct(*[F.col(f.name) for f in DOWNLOADS.fields]).alias("dl"))
-    return bars.unionByName(dls)
+    """One stream of both kinds of rows.
+
+    A bar travels as text, so that pandas cannot turn a NULL into NaN or a whole number into a float.
+    """
+    bar = F.struct(*[F.unix_micros(f.name).alias(f.name) if f.name == "price_date" else F.col(f.name) for f in BAR_FEED.fields])
+    bars = feed.select("download_id", F.to_json(bar).alias("bar"), F.lit(0).cast("long").alias("fetched_at"),
+                       F.lit("").alias("status"), F.lit(False).alias("auto_adjust"), F.lit("bar").alias("kind"))
+    known = downloads.select("download_id", F.lit(None).cast("string").alias("bar"), F.unix_micros("fetched_at").alias("fetched_at"),
+                             "status", "auto_adjust", F.lit("download").alias("kind"))
+    return bars.unionByName(known)
+
+
+def judge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on the bars of one download with its attributes, or hold them until it is known."""
+    fetched_at, status, auto_adjust, waiting = state.get if state.exists else (None, None, None, None)
+    rows = pd.concat(list(parts), ignore_index=True)
+    arrived = rows[rows["kind"] == "download"]
+    bars = rows.loc[rows["kind"] == "bar", "bar"].tolist()
+    if fetched_at is None and len(arrived):
+        first = arrived.iloc[0]
+        fetched_at, status, auto_adjust = int(first["fetched_at"]), first["status"], bool(first["auto_adjust"])
+        yield arrived.iloc[:1]
+    held = [] if waiting is None else list(waiting)
+    known = fetched_at is not None
+    state.update((fetched_at, status, auto_adjust, None if known else held + bars))
+    if known:
+        bars = held + bars
+    if bars:
+        yield pd.DataFrame({"download_id": key[0], "bar": bars, "fetched_at": fetched_at if known else 0, "status": status if known else "",
+                            "auto_adjust": auto_adjust if known else False, "kind": "bar" if known else "waiting"})
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> None:
-    """Apply one micro-batch to the logs; deterministic for a given batch id."""
-    batch = batch.persist()
-    new_dl = batch.where(F.col("dl").isNotNull()).select("dl.*")
-    new_bars = batch.where(F.col("bar").isNotNull()).select("bar.*")
-    new_dl.write.mode("overwrite").parquet(batch_path(f"{state}/downloads", batch_id))
-
-    all_dl = read_log(spark, f"{state}/downloads", DOWNLOADS).where(
-        F.col("batch_id") <= batch_id).drop("batch_id")
-    earlier_pending = read_log(spark, f"{state}/pending", BAR_FEED).where(
-        F.col("batch_id") < batch_id).drop("batch_id")
-
-    known_ids = all_dl.select("download_id")
-    arrived = new_bars.join(known_ids, "download_id", "left_semi")
-    waiting = new_bars.join(known_ids, "download_id", "left_anti")
-    released = earlier_pending.join(new_dl.select("download_id"), "download_id", "left_semi")
-    resolved = feedlib.checked_feed(arrived.unionByName(released), all_dl).persist()
-
-    waiting.write.mode("overwrite").parquet(batch_path(f"{state}/pending", batch_id))
-    (resolved.where(F.col("reason").isNotNull())
-     .select(*[f.name for f in QUARANTINE.fields])
-     .write.mode("overwrite").parquet(batch_path(f"{state}/quarantine", batch_id)))
-    (feedlib.usable_rows(resolved).select(*[f.name for f in CANDIDATE.fields])
-     .write.mode("overwrite").parquet(batch_path(f"{state}/candidates", batch_id)))
-    resolved.unpersist()
-    batch.unpersist()
+    """Write one micro-batch of judged rows to the logs."""
+    numbers = ", ".join(f"{f.name} {'long' if f.name == 'price_date' else f.dataType.simpleString()}" for f in BAR_FEED.fields)
+    typed = (batch.select("download_id", F.from_json("bar", numbers).alias("bar"), F.timestamp_micros("fetched_at").alias("fetched_at"),
+                          "status", "auto_adjust", "kind")
+             .select("bar.*", F.col("download_id").alias("id"), "fetched_at", "status", "auto_adjust", "kind")
+             .withColumns({"price_date": F.timestamp_micros("price_date"), "download_id": F.col("id")}).persist())
+
+    def log(rows: DataFrame, name: str, schema: T.StructType) -> None:
+        rows.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(batch_path(f"{state}/{name}", batch_id))
+
+    bars = typed.where("kind = 'bar'").withColumn("reason", feedlib.failure_reason(F.lit(True)))
+    log(feedlib.usable_rows(bars), "candidates", CANDIDATE)
+    log(bars.where("reason IS NOT NULL"), "quarantine", QUARANTINE)
+    log(typed.where("kind = 'waiting'"), "pending", BAR_FEED)
+    log(typed.where("kind = 'download'"), "downloads", DOWNLOAD_ID)
+    typed.unpersist()
 
 
 def start_bar_ingest(spark: SparkSession, feed_path: str, downloads_path: str, state: str,
@@ -90,7 +113,9 @@ def start_bar_ingest(spark: SparkSession, feed_path: str, downloads_path: str, s
                      max_files_per_trigger: int | None = None):
     feed = read_stream(spark, feed_path, BAR_FEED, max_files_per_trigger)
     downloads = read_stream(spark, downloads_path, DOWNLOADS, max_files_per_trigger)
-    writer = (_tagged(feed, downloads).writeStream
+    judged = _tagged(feed, downloads).groupBy("download_id").applyInPandasWithState(
+        judge, JUDGED, HELD, "append", GroupStateTimeout.NoTimeout)
+    writer = (judged.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: merge_batch(spark, df, bid, state)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -107,7 +132,7 @@ def read_bars(spark: SparkSession, state: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, state: str) -> DataFrame:
     """Rejected rows so far, with rows still waiting for their download as unknown."""
     bad = read_log(spark, f"{state}/quarantine", QUARANTINE).drop("batch_id")
-    dl = read_log(spark, f"{state}/downloads", DOWNLOADS).select("download_id")
+    dl = read_log(spark, f"{state}/downloads", DOWNLOAD_ID).select("download_id")
     unknown = (read_log(spark, f"{state}/pending", BAR_FEED).drop("batch_id")
                .join(dl, "download_id", "left_anti")
                .withColumn("reason", F.lit("unknown_download")))

@@ -68,10 +68,36 @@ def test_stream_ingest_with_late_downloads_and_restart(spark, sf01, scratch):
     assert_same_rows(qgot, qwant)
 
 
+def test_batches_cost_what_they_bring(spark, sf01, scratch, monkeypatch):
+    """Twelve batches: none reads the logs of earlier ones, and the state holds a row per download."""
+    feed_dir, dl_dir = f"{scratch}/feed", f"{scratch}/downloads"
+    _split_table(os.path.join(sf01, "bar_feed.parquet"), feed_dir, _feed_parts(sf01, 12, seed=2))
+    ids = pq.read_table(os.path.join(sf01, "downloads.parquet"))
+    _split_table(os.path.join(sf01, "downloads.parquet"), dl_dir, np.array_split(np.arange(ids.num_rows), 12))
+
+    def unread(*args):
+        raise AssertionError("a batch read a log")
+
+    with monkeypatch.context() as m:
+        m.setattr(sbars, "read_log", unread)
+        query = sbars.start_bar_ingest(spark, feed_dir + "/", dl_dir + "/", f"{scratch}/state", f"{scratch}/ckpt", max_files_per_trigger=1)
+        run_to_end(query)
+    batches = [p for p in query.recentProgress if p["numInputRows"]]
+    t = Tables(spark, sf01)
+    keys = t.bar_feed.select("download_id").union(t.downloads.select("download_id")).distinct().count()
+    assert len(batches) == 12 and batches[-1]["stateOperators"][0]["numRowsTotal"] == keys
+    assert_same_rows([tuple(r) for r in sbars.read_bars(spark, f"{scratch}/state").collect()],
+                     [tuple(r) for r in feedlib.clean_bars(t.bar_feed, t.downloads).collect()])
+
+
 def test_replayed_batch_has_no_second_effect(spark, sf01, scratch):
     t = Tables(spark, sf01)
     from quantfold.streaming.bars import _tagged
-    batch = _tagged(t.bar_feed, t.downloads)
+    # the rows as the state passes them on when all downloads are known
+    known = _tagged(t.bar_feed, t.downloads)
+    attributes = ["fetched_at", "status", "auto_adjust"]
+    batch = known.where("kind = 'bar'").drop(*attributes).join(
+        known.where("kind = 'download'").select("download_id", *attributes), "download_id")
     state = f"{scratch}/state"
     sbars.merge_batch(spark, batch, 0, state)
     first = sorted(tuple(r) for r in sbars.read_bars(spark, state).collect())
