@@ -32,16 +32,19 @@ class WordIds:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.ids, self.first = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def remember(self, words: list[str], ids: np.ndarray, sizes: list[int]) -> None:
+    def remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
         self.ids = np.concatenate([self.ids, ids])
-        self.first = np.append(self.first, self.first[-1] + np.cumsum(sizes, dtype=np.int64))
+        self.first = np.append(self.first, self.first[-1] + np.cumsum(sizes))
 
     def known(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of remembered words in a row, and how many each has."""
@@ -61,9 +64,24 @@ class WordIds:
             del plain[word]
             plain[letters] = plain[marks] = None
         new = [word for word in plain if word not in self.number]
+        letters = [word for word in new if word.isalpha()]
+        new = [word for word in new if not word.isalpha()]
+        done, ids_of, sizes_of = [], [], []
+        for at in range(0, len(letters), 1000):
+            # in one text, as each word of letters ends with the one token that closes it
+            some = letters[at:at + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.closes[ids])
+            if len(ends) == len(some):
+                done += some
+                ids_of.append(ids)
+                sizes_of.append(np.diff(ends, prepend=-1))
+            else:  # rare letters that the tokenizer takes apart
+                new += some
         found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         sizes = list(map(len, found))
-        self.remember(new, np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes)), sizes)
+        ids_of.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(sizes)))
+        self.remember(done + new, np.concatenate(ids_of), np.concatenate([*sizes_of, np.array(sizes, np.int64)]))
         if marked:
             ids, sizes = self.known([part for _, *parts in marked for part in parts])
             self.remember([word for word, *_ in marked], ids, sizes.reshape(-1, 2).sum(1))
@@ -82,7 +100,11 @@ class WordIds:
 
 @lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:
-    """The words that tasks of this process have met, so that each task needn't load and learn anew."""
+    """The words that tasks of this process have met, so that each task needn't load and learn anew.
+
+    Spark runs a task per core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordIds(path)
 
 
