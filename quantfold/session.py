@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days, adaptive execution (runtime
 # broadcast decisions, skew-join splitting, partition coalescing) and Arrow
@@ -61,3 +63,47 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/quantfold/{label}-{uuid.uuid4().hex}"
+
+
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def frees_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job that stores each of its steps: executors drop the shuffle files of a step once it is stored.
+
+    Otherwise they stay on the executors' disks until the JVM happens to collect
+    the plans that made them.  The job's first argument is a session or a DataFrame.
+    """
+    @wraps(job)
+    def run(first: SparkSession | DataFrame, *args, **kwargs) -> DataFrame:
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        before = spark.conf.get(FREE_SHUFFLES, "false")
+        spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            result = job(first, *args, **kwargs)
+        finally:
+            spark.conf.set(FREE_SHUFFLES, before)
+        # planned under the caller's setting, so that the result can be read repeatedly
+        return result.select("*")
+
+    return run
+
+
+class StoredSteps:
+    """Tables that one run of a job stores between its steps, in a new folder of its own."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.spark, self.path, self.names = spark, fresh_dir(spark, label), set()
+
+    def store(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write ``frame`` and return the stored table."""
+        frame.write.parquet(f"{self.path}/{name}")
+        self.names.add(name)
+        return self.spark.read.schema(frame.schema).parquet(f"{self.path}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this run stored and no later step reads; other names are passed over."""
+        for name in self.names.intersection(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.names.discard(name)
