@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantfold.llm.components import connected
 from quantfold.llm.spans import Texts, mix, packs, window_texts, windows
-from quantfold.session import fresh_dir
+from quantfold.session import StoredSteps, frees_shuffles
 
 SIGNATURE_BITS = 1024
 # Shingles that make up more than this share of all count as frequent; so fewer than 1,048,576 do.
@@ -171,6 +171,32 @@ def one_partner_each(pairs: DataFrame) -> DataFrame:
     return sides.groupBy("node").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b", "pair.n_a", "pair.n_b").distinct()
 
 
+def leader(seed: int) -> Column:
+    """An aggregate that picks one set of a tile at random, by a hash with this seed."""
+    return F.min(F.struct(F.xxhash64("set_id", F.lit(seed)).alias("rank"), F.col("set_id").alias("other"),
+                          F.col("n_shingles").alias("other_n"), F.col("root").alias("other_root")))
+
+
+def shared_tiles(listed: DataFrame, percent: int) -> DataFrame:
+    """The listed shingles that several sets share, by tile: shingle, tile, set_id and n_shingles.
+
+    The smaller set of a pair meets a larger one by fewer shingles than it lists, as
+    more of its elements must be common; only these also go to the next band of
+    sizes, where larger partners are.
+    """
+    # a band's sizes differ by less than the similarity allows, so a larger partner is in the same band or in the next
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / float(np.log(100 / percent))).cast("int")
+    as_smaller = F.expr(f"place < n_shingles - (2 * {percent} * n_shingles + {99 + percent}) div {100 + percent} + 1")
+    postings = (listed.where("n_shingles > 0").select("set_id", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
+                # 40 bits tell shingles apart well enough to gather candidates, and move less
+                .select("set_id", "n_shingles", F.shiftrightunsigned("shingle", 24).alias("shingle"), as_smaller.alias("as_smaller")))
+    shared = postings.groupBy("shingle").agg(
+        F.min("set_id").alias("lo"), F.max("set_id").alias("hi"), F.max("as_smaller").alias("any")).where("lo < hi and any")
+    tile = F.explode(F.when(F.col("as_smaller"), F.array(band, band + 1)).otherwise(F.array(band)))
+    return postings.join(shared.select("shingle"), "shingle", "left_semi").select("shingle", "set_id", "n_shingles", tile.alias("tile")).distinct()
+
+
+@frees_shuffles
 def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_rounds: int = 3) -> DataFrame:
     """The group of near copies of each document: doc_id, n_shingles and component_id.
 
@@ -185,24 +211,16 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
     text are judged by their own text.  Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
-    work = fresh_dir(spark, "jaccard")
+    steps = StoredSteps(spark, "jaccard")
+    stored = steps.store
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{work}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{work}/{name}")
-
-    rows = stored(prefixes(docs, size, percent), "prefixes")
-    heads = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(
+    listed = stored(prefixes(docs, size, percent), "prefixes")
+    heads = stored(listed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("head"), F.first("bits").alias("bits")), "heads")
-    postings = (rows.where("n_shingles > 0").select("set_id", "n_shingles", F.explode("rare").alias("shingle"))
-                # 40 bits tell shingles apart well enough to gather candidates, and move less
-                .withColumn("shingle", F.shiftrightunsigned("shingle", 24)))
-    shared = postings.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi")
-    # a band's sizes differ by less than the similarity allows, so partners are in one band or in neighbours
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / float(np.log(100 / percent))).cast("int")
-    tiles = stored(postings.join(shared.select("shingle"), "shingle", "left_semi").distinct()
-                   .withColumn("tile", F.explode(F.array(band, band + 1))), "tiles")
+    tiles = stored(shared_tiles(listed.join(heads.selectExpr("head as doc_id", "set_id"), ["doc_id", "set_id"], "left_semi"), percent), "tiles")
+    rows = stored(listed.select("doc_id", "n_shingles", "set_id"), "rows")
+    steps.drop("prefixes")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         wanted = (pairs.selectExpr("a as set_id").union(pairs.selectExpr("b")).distinct()
@@ -214,28 +232,30 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
     links, done = None, None
     roots = spark.createDataFrame([], "node long, root long")
     for turn in range(leader_rounds + 1):
-        members = (tiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
-        open_tiles = members.groupBy("shingle", "tile").agg(
-            F.min("root").alias("lo"), F.max("root").alias("hi"),
-            F.count("*").alias("size"), F.array([F.min(F.struct(F.xxhash64("set_id", F.lit(LEADERS * turn + k)), F.struct(
-                "set_id", "n_shingles", "root"))) for k in range(LEADERS)]).alias("leads")).where("lo < hi")
+        members = tiles.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        # groups only grow, so a tile within one group stays out for good
+        open_tiles = stored(members.groupBy("shingle", "tile").agg(
+            F.min("root").alias("lo"), F.max("root").alias("hi"), F.count("*").alias("size"), leader(LEADERS * turn).alias("lead"))
+            .where("lo < hi").select("shingle", "tile", "size", "lead.other", "lead.other_n", "lead.other_root"), f"open-{turn}")
+        members = tiles = stored(members.join(open_tiles, ["shingle", "tile"], "left_semi"), f"tiles-{turn}")
+        steps.drop("tiles", f"tiles-{turn - 1}")
         if turn < leader_rounds:
-            leaders = open_tiles.select("shingle", "tile", F.explode(F.array_distinct(F.expr(
-                f"slice(leads, 1, if(size > {LARGE_TILE}, {LEADERS}, 1))"))).alias("lead"))
-            pairs = members.join(leaders.selectExpr("shingle", "tile", "lead.col2.*").toDF(
-                "shingle", "tile", "other", "other_n", "other_root"), ["shingle", "tile"])
+            more = (members.join(open_tiles.where(F.col("size") > LARGE_TILE), ["shingle", "tile"], "left_semi").groupBy("shingle", "tile")
+                    .agg(F.array(*[leader(LEADERS * turn + k) for k in range(1, LEADERS)]).alias("leads"))
+                    .select("shingle", "tile", F.inline("leads")).drop("rank"))
+            pairs = members.join(open_tiles.drop("size").union(more), ["shingle", "tile"])
         else:
             # sets of the tile's leading group need no comparison among themselves
-            opened = members.join(open_tiles.selectExpr("shingle", "tile", "leads[0].col2.root as main"), ["shingle", "tile"])
-            pairs = opened.where("root <> main").join(
-                members.toDF(*["other" if c == "set_id" else "other_n" if c == "n_shingles" else "other_root" if c == "root" else c
-                               for c in members.columns]), ["shingle", "tile"])
+            opened = members.join(open_tiles.selectExpr("shingle", "tile", "other_root as main"), ["shingle", "tile"])
+            pairs = opened.where("root <> main").join(members.selectExpr(
+                "shingle", "tile", "set_id as other", "n_shingles as other_n", "root as other_root"), ["shingle", "tile"])
         pairs = (pairs.where(f"root <> other_root and 100 * least(n_shingles, other_n) >= {percent} * greatest(n_shingles, other_n)")
                  .selectExpr("least(set_id, other) as a", "greatest(set_id, other) as b",
                              "if(set_id < other, n_shingles, other_n) as n_a", "if(set_id < other, other_n, n_shingles) as n_b").distinct())
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")
         pairs = stored(pairs, f"pairs-{turn}")
+        steps.drop(f"open-{turn}")
         if pairs.isEmpty():
             continue
         maybe = stored(judged(pairs, heads, "bits", lambda a, b, n, m: may_be_similar(a, b, n, m, percent)), f"maybe-{turn}")
@@ -247,10 +267,12 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
             maybe = chosen
         sets = stored(sets_of(maybe), f"sets-{turn}")
         found = stored(judged(maybe, sets, "shingles", lambda a, b, n, m: are_similar(a, b, percent)), f"links-{turn}").select("a", "b")
+        steps.drop(f"maybe-{turn}", f"chosen-{turn}", f"sets-{turn}", *[f"pairs-{turn}"] * (turn < leader_rounds))
         done = pairs if done is None else done.union(pairs)
         links = found if links is None else links.union(found)
         if not found.isEmpty():
             roots = connected(links)
+    steps.drop(*[f"{name}-{turn}" for name in ("tiles", "pairs", "done", "links") for turn in range(leader_rounds + 1)])
 
     grouped = heads.drop("bits").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = grouped.groupBy("root").agg(F.min("head").alias("component_id"))
