@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantfold.session import StoredSteps
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
@@ -83,6 +85,30 @@ def text_nodes(page: str) -> Iterator[tuple[str, str, int, bool, bool, bool]]:
         yield stack[-1][1], page[at:], *stack[-1][2:]
 
 
+def text_blocks(page: str) -> Iterator[list[tuple[str, str, int, bool, bool, bool]]]:
+    """The texts of a page, those between two block boundaries together."""
+    block = []
+    for node in text_nodes(page):
+        if node[1]:
+            block.append(node)
+        elif block:
+            yield block
+            block = []
+    if block:
+        yield block
+
+
+def own_articles(blocks: list[list[tuple[str, str, int, bool, bool, bool]]]) -> set[int]:
+    """The numbers of the articles that hold the page's main text; none where the page marks no article."""
+    sizes: Counter = Counter()
+    for block in blocks:
+        for _, text, article, around, furniture, _ in block:
+            if article and not furniture and text.strip():
+                sizes[article, around] += len(text)
+    # what holds the only articles of a page is no furniture: the longest of them is the page's own
+    return {article for article, around in sizes if not around} or {article for (article, _), _ in sizes.most_common(1)}
+
+
 def _code(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
@@ -94,30 +120,38 @@ def token_vectors(pages: DataFrame) -> DataFrame:
     the size of its two tags, a text that of its words.  The digest is
     the exclusive or, over pages, of a hash of the page and the token's count in it, so
     two tokens share a digest when they occur equally often on every page, and
-    parts of a host add up without bringing its pages together.
+    parts of a host add up without bringing its pages together.  The smallest and largest hash of
+    the articles beside a token tell whether it stands with more than one article.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[str, int, int, int], list[int]] = defaultdict(lambda: [0, 0])
+            seen: dict[tuple[str, int, int, int], list[int]] = {}
             for page_id, host, page in zip(*(c.to_pylist() for c in batch.columns)):
                 counts: Counter = Counter()
-                for path, text, *_ in text_nodes(page):
-                    if path:
-                        element, words = _code(path), text.split()
+                blocks = list(text_blocks(page))
+                own = own_articles(blocks)
+                article = _code(" ".join(text for block in blocks for _, text, at, _, furniture, _ in block
+                                         if not furniture and (not own or at in own)))
+                for block in blocks:
+                    if path := block[0][0]:
+                        element, words = _code(path), "".join(text for _, text, *_ in block).split()
                         counts[element, 0, 2] += 1
                         if words:
                             counts[_code(path + "\n" + " ".join(words)), element, len(words)] += 1
                 for (token, element, size), n in counts.items():
-                    x = seen[host, token, element, size]
+                    x = seen.setdefault((host, token, element, size), [0, 0, article, article])
                     x[0] += 1
                     x[1] ^= _code(f"{page_id} {n}")
-            rows = [(*k, n, v) for k, (n, v) in seen.items()]
+                    x[2:] = min(x[2], article), max(x[3], article)
+            rows = [(*k, *x) for k, x in seen.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, (pa.string(), *[pa.int64()] * 5))],
-                ["host", "token", "element", "size", "pages", "vector"])
+                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 8, (pa.string(), *[pa.int64()] * 7))],
+                ["host", "token", "element", "size", "pages", "vector", "lo", "hi"])
 
-    return (pages.select("page_id", "host", "html").mapInArrow(run, "host string, token long, element long, size long, pages long, vector long")
-            .groupBy("host", "token", "element", "size").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector")))
+    return (pages.select("page_id", "host", "html").mapInArrow(
+        run, "host string, token long, element long, size long, pages long, vector long, lo long, hi long")
+        .groupBy("host", "token", "element", "size").agg(
+            F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.min("lo").alias("lo"), F.max("hi").alias("hi")))
 
 
 def templates(pages: DataFrame, share: float = 0.8, min_pages: int = 5, min_size: int = 3) -> DataFrame:
@@ -127,10 +161,11 @@ def templates(pages: DataFrame, share: float = 0.8, min_pages: int = 5, min_size
     ``share`` of the host's pages and of at least ``min_size`` tags and words make up the
     template with all their texts; a smaller class may agree by chance, as a common
     heading does, and belongs to the template only where it is nested in an
-    element of a class that does.  Hosts with fewer than ``min_pages`` pages have no template.
+    element of a class that does.  Texts that only stand with one and the same article, as
+    those of its copies do, count as part of it.  Hosts with fewer than ``min_pages`` pages have no template.
     """
     # rare tokens go before the join, but only once the counts of all tasks are added up
-    tokens = token_vectors(pages).where(F.col("pages") >= share * min_pages)
+    tokens = token_vectors(pages).where((F.col("pages") >= share * min_pages) & (F.col("lo") < F.col("hi")))
     hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") >= min_pages)
     frequent = tokens.join(hosts, "host").where(F.col("pages") >= share * F.col("host_pages"))
     classes = frequent.groupBy("host", "vector").agg(
@@ -142,33 +177,24 @@ def templates(pages: DataFrame, share: float = 0.8, min_pages: int = 5, min_size
 
 
 def main_text(page: str, fixed: frozenset[int]) -> str:
-    """Text of the slots that hold the article, blocks joined by one space."""
-    nodes = list(text_nodes(page))
-    sizes: Counter = Counter()
-    for _, text, article, around, furniture, _ in nodes:
-        if article and not furniture and text.strip():
-            sizes[article, around] += len(text)
-    # what holds the only articles of a page is no furniture: the longest of them is the page's own
-    own = {article for article, around in sizes if not around} or {article for (article, _), _ in sizes.most_common(1)}
-    bounded = bool(own)
-    blocks, block, linked = [], [], 0
+    """Text of the slots that hold the article, blocks joined by one space.
 
-    def close() -> None:
-        nonlocal block, linked
-        text = " ".join(html.unescape("".join(block)).split())
+    Fixed texts that make up over four fifths of a marked article are what its near copies share, and stay.
+    """
+    blocks = list(text_blocks(page))
+    own = own_articles(blocks)
+    texts, template = [], []
+    for block in blocks:
+        kept = [(text, link) for _, text, article, _, furniture, link in block if not furniture and (not own or article in own)]
+        raw = "".join(text for text, _ in kept)
+        text = " ".join(html.unescape(raw).split())
         # outside a marked article, a block that is mostly links is a menu
-        if text and (bounded or 2 * linked <= len(text)):
-            blocks.append(text)
-        block, linked = [], 0
-
-    for path, text, article, _, furniture, link in nodes:
-        if not text:
-            close()
-        elif not furniture and (not bounded or article in own) and not (fixed and _code(path + "\n" + " ".join(text.split())) in fixed):
-            block.append(text)
-            linked += len(text) * link
-    close()
-    return " ".join(blocks)
+        if text and (own or 2 * sum(len(t) for t, link in kept if link) <= len(text)):
+            texts.append(text)
+            template.append(bool(fixed) and _code(block[0][0] + "\n" + " ".join("".join(t for _, t, *_ in block).split())) in fixed)
+    if own and 5 * sum(len(t) for t, is_fixed in zip(texts, template) if is_fixed) > 4 * sum(map(len, texts)):
+        return " ".join(texts)
+    return " ".join(t for t, is_fixed in zip(texts, template) if not is_fixed)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -194,7 +220,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return rows.join(templates(rows), "host", "left").select("page_id", "url", "html", "fixed").mapInArrow(
+    # stored first: a join right after the aggregate could not split the pages of one host over tasks
+    fixed = StoredSteps(pages.sparkSession, "templates").store(templates(rows), "fixed")
+    return rows.join(fixed, "host", "left").select("page_id", "url", "html", "fixed").mapInArrow(
         run, "page_id long, url string, text string, n_chars long")
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quantfold.llm.article import extract_articles
 from quantfold.llm.pieces import with_pieces
@@ -53,6 +54,31 @@ def test_template_texts_inside_articles(spark):
     assert texts_of(spark, pages)[4] == "Title 4 Introduction Story 4 goes on."
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    menu, footer = "<ul class='top'><li><a href=/>Home</a></li></ul>", "<p>All rights reserved by us</p>"
+    story = "<p>The same long story.</p><p>It has two paragraphs.</p>"
+    marked = [f"<body>{menu}<article>{story}</article>{footer}</body>"] * 6
+    assert texts_of(spark, marked) == ["The same long story. It has two paragraphs."] * 6
+    # near copies differ in their titles, and one page in all
+    near = [f"<body>{menu}<article><h1>Title {k}</h1>{story}</article>{footer}</body>" for k in range(8)]
+    near.append(f"<body>{menu}<article><h1>Other</h1><p>Another text.</p></article>{footer}</body>")
+    assert texts_of(spark, near) == [f"Title {k} The same long story. It has two paragraphs." for k in range(8)] + ["Other Another text."]
+    # without a marked article, copies are told from the template by the other pages of the host
+    plain = [f"<body>{menu}<div>{story if k < 6 else f'<p>Text {k} is new.</p>'}</div>{footer}</body>" for k in range(8)]
+    assert texts_of(spark, plain) == ["The same long story. It has two paragraphs."] * 6 + ["Text 6 is new.", "Text 7 is new."]
+
+
+def test_blocks_are_judged_whole(spark):
+    pages = [f"<article><h1>Title {k}</h1><p>Story {k} told by <b>Author {k}</b>.</p></article>" for k in range(8)]
+    assert texts_of(spark, pages) == [f"Title {k} Story {k} told by Author {k}." for k in range(8)]
+
+
+def test_pages_without_rows_and_with_other_columns(spark):
+    frame = spark.createDataFrame([(1, "http://a/1", "<p>x</p>", "y")] * 2, "page_id long, url string, html string, host string").withColumn("fixed", F.lit(1))
+    assert [r.text for r in extract_articles(frame).collect()] == ["x", "x"]
+    assert extract_articles(frame.where("false")).count() == 0
+
+
 def test_names_of_elements_around_the_article(spark):
     pages = ["<body class='has-sidebar'><div class='content-with-sidebar'><article class='post comments-open'>"
              "<div class='entry-header'><h1>One</h1></div><p>Text.</p><div class='share-buttons'>Tweet</div></article></div></body>",
