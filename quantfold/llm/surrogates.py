@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantfold.session import checkpoint_root
+from quantfold.session import checkpoint_root, frees_shuffles
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # A name, without the ending 's.
@@ -56,12 +58,26 @@ def _surrogate() -> str:
     return f"""case kind
         when 'ip' then array_join(transform(array(1, 3, 5, 7), i -> cast(conv(substr(h, i, 2), 16, 10) as int) % 223 + 1), '.')
         when 'secret' then substr(h, 1, length(canon))
-        when 'email' then concat(array_join(transform(split(substring_index(canon, '.', size(split(canon, '[.]')) - 1), ''),
+        when 'email' then concat(substr(translate(h, '0123456789', 'ghijklmnop'), 1, attempt), array_join(transform(split(substring_index(canon, '.', size(split(canon, '[.]')) - 1), ''),
             (c, i) -> case when c rlike '[0-9]' then string(cast(conv(substr(h, i % 126 + 1, 2), 16, 10) as int) % 10)
                            when c rlike '\\\\p{{L}}' then char(97 + cast(conv(substr(h, i % 126 + 1, 2), 16, 10) as int) % 26)
                            else c end), ''), '.', substring_index(canon, '.', -1))
         {given} {surname}
-        else concat(left(canon, 1), substr(translate(h, 'abcdef', '246813'), 1, length(canon) - 1)) end"""
+        end"""
+
+
+# The surrogate of the number canon: all digits after the first, as halves l and r, run through a keyed permutation of their
+# values, one step on, and back.  So no two numbers share a surrogate and none keeps its own, however few values there are.
+PERMUTED = """concat(left(canon, 1), aggregate(array(1, 2, 3, 4, 5, 6, 0, -6, -5, -4, -3, -2, -1),
+    named_struct('l', bigint(substr(canon, 2, int((length(canon) - 1) / 2))), 'r', bigint(substr(canon, 2 + int((length(canon) - 1) / 2)))),
+    (a, i) -> named_struct(
+        'l', if(i % 2 = 0, pmod(a.l + if(i = 0, 1, int(sign(i)) * {by_r}), {size_l}), a.l),
+        'r', if(i % 2 = 0, a.r, pmod(a.r + int(sign(i)) * {by_l}, {size_r}))),
+    a -> concat(lpad(a.l, int((length(canon) - 1) / 2), '0'), lpad(a.r, int(length(canon) / 2), '0'))))""".format(
+    **{f"by_{half}": f"bigint(conv(substr(sha2(concat_ws('|', secret, abs(i), length(canon), left(canon, 1), a.{half}), 256), 1, 14), 16, 10))"
+       for half in "lr"},
+    size_l="bigint(rpad('1', 1 + int((length(canon) - 1) / 2), '0'))", size_r="bigint(rpad('1', 1 + int(length(canon) / 2), '0'))")
+NUMBERS = "kind in ('phone', 'card')"
 
 
 # Entities of the mention m, each as kind:canonical form, so that all spellings of one share it.
@@ -100,17 +116,22 @@ REWRITTEN = f"""case
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """A surrogate for each distinct entity, no two alike and none equal to a real one.
+    """A surrogate for each distinct entity, no two alike.
 
-    Surrogates come from a keyed hash, so equal entities agree between runs.
-    Those that collide are drawn again, all but the first of equals, until none is left.
+    Surrogates depend on the key, so equal entities agree between runs with one key.
+    Phone and card numbers are permuted among all numbers of their length, so that one can get
+    the digits of another real number, which gets others itself.  The rest comes from a keyed hash and never
+    equals a real one; what collides is drawn again, all but the first of equals, until
+    none is left.  Names and addresses grow with each draw, so this always ends.
     """
     checkpoint_root(entities.sparkSession)
-    real = entities.select("entity").distinct().checkpoint()
+    parts = ["substring_index(entity, ':', 1) as kind", "substr(entity, instr(entity, ':') + 1) as canon"]
+    every = entities.select("entity").distinct().selectExpr("entity", *parts).checkpoint()
+    numbers = every.where(NUMBERS).withColumn("secret", F.lit(key)).selectExpr("entity", f"{PERMUTED} as surrogate")
+    real = every.where(f"not {NUMBERS}").select("entity")
     drawn = real.withColumn("attempt", F.lit(0))
     while True:
-        hashed = drawn.selectExpr("entity", "attempt", "substring_index(entity, ':', 1) as kind",
-                                  "substr(entity, instr(entity, ':') + 1) as canon").withColumn(
+        hashed = drawn.selectExpr("entity", "attempt", *parts).withColumn(
             "h", F.sha2(F.concat_ws("|", F.lit(key), "entity", "attempt"), 512))
         drawn = hashed.selectExpr("entity", "attempt", "kind", f"{_surrogate()} as surrogate")
         first = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("first"))
@@ -119,10 +140,11 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
                  .join(taken, F.concat_ws(":", "kind", F.lower("surrogate")) == F.col("other"), "left")
                  .selectExpr("entity", "attempt", "surrogate", "entity <> first or other is not null as collides").checkpoint())
         if not drawn.where("collides").head(1):
-            return drawn.select("entity", "surrogate")
+            return drawn.select("entity", "surrogate").union(numbers)
         drawn = drawn.selectExpr("entity", "attempt + int(collides) as attempt")
 
 
+@frees_shuffles
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and the number of mentions in ``n_replaced``.
 
@@ -131,32 +153,33 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     stand alone in the same text.  One entity has one surrogate in
     all documents however it is written, and different entities have different ones.
     Names keep gender and script; numbers keep length and punctuation.
+    Whoever knows ``key`` can compute the surrogates again, so it must be secret; an empty one is refused.
     Texts without personal data, empty and null ones stay as they are.
-    All columns are passed on; a column n_replaced is replaced.
+    All columns are passed on, whatever their names; a column n_replaced is replaced.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     checkpoint_root(docs.sparkSession)
-    docs = docs.drop("n_replaced")
-    row = F.xxhash64(*[F.col(f"`{c}`") for c in ("doc_id", "text")])
-    found = (docs.select(row.alias("_row"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))).alias("m"))
-             .select("_row", F.explode(F.expr(ENTITIES)).alias("entity")).distinct().checkpoint())
-    table = surrogate_table(found, key)
-    maps = found.join(table, "entity").groupBy("_row").agg(
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    # the columns travel in one struct, so that none of them clashes with those used here
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("text"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"))
+    found = (rows.select("row", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)))).alias("m"))
+             .select("row", F.explode(F.expr(ENTITIES)).alias("entity")).distinct().checkpoint())
+    maps = found.join(surrogate_table(found, key), "entity").groupBy("row").agg(
         F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("s"))
     # texts fall into the parts between mentions and the mentions themselves
-    joined = docs.withColumn("_row", row).join(maps, "_row", "left")
-    joined = joined.withColumn("_pattern", F.concat(F.lit(PATTERN), F.coalesce(F.expr(BARE_NAMES), F.lit(""))))
-    mentions = F.when(F.col("s").isNotNull(), F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
-    joined = joined.withColumn("_mentions", mentions)
+    joined = rows.join(maps, "row", "left").withColumn("pattern", F.concat(F.lit(PATTERN), F.coalesce(F.expr(BARE_NAMES), F.lit(""))))
+    joined = joined.withColumn("mentions", F.when(F.col("s").isNotNull(), F.regexp_extract_all("text", F.col("pattern"), F.lit(0))))
     text = F.when(F.col("s").isNull(), F.col("text")).otherwise(F.array_join(F.zip_with(
-        F.split("text", F.col("_pattern"), -1), F.expr(f"transform(_mentions, m -> {REWRITTEN})"),
+        F.split("text", F.col("pattern"), -1), F.expr(f"transform(mentions, m -> {REWRITTEN})"),
         lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                         F.coalesce(F.size("_mentions"), F.lit(0)).alias("n_replaced"))
+    return joined.select(*[text.alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in columns],
+                         F.coalesce(F.size("mentions"), F.lit(0)).alias("n_replaced"))
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates are drawn with, from the session's setting."""
-    return spark.conf.get("spark.quantfold.surrogateKey", "")
+    """The secret that surrogates are drawn with: the session's setting, or a new one for this job alone."""
+    return spark.conf.get("spark.quantfold.surrogateKey", "") or secrets.token_hex(32)
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -253,3 +253,28 @@ def test_national_phones_and_bare_names(spark):
     names = re.fullmatch(r"Г-н (\w+)ов пришёл\. Позже видели (\w+)ова\.", got[3])
     assert names[1] == names[2] != "Иван"
     assert got[4] == texts[4]
+
+
+def test_short_numbers_all_get_surrogates_of_their_own(spark):
+    # numbers made up for the test; more than half of all that their format allows
+    numbers = [f"(01) {k:02d}" for k in range(100)] + [f"(01) {k:03d}" for k in range(0, 1000, 2)]
+    frame = (spark.createDataFrame([(k, f"Call {x} now") for k, x in enumerate(numbers)], "doc_id long, text string")
+             .withColumn("s", F.lit("kept")).withColumn("row", F.lit(1)).withColumn("mentions", F.lit(2)))
+    got = with_surrogates(frame, "key").orderBy("doc_id").collect()
+    assert len({r.text for r in got}) == len(numbers)
+    assert all(re.sub(r"\d", "0", r.text) == re.sub(r"\d", "0", f"Call {x} now") and x not in r.text for r, x in zip(got, numbers))
+    assert {(r.s, r.row, r.mentions, r.n_replaced) for r in got} == {("kept", 1, 2, 1)}
+
+
+def test_short_addresses_all_get_surrogates_of_their_own(spark):
+    # addresses made up for the test; more than half of all that their format allows
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [f"{a}@{b}.de" for a in letters for b in letters[:16]]
+    got = with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()
+    replaced = {r.text for r in got}
+    assert len(replaced) == len(texts) and not replaced & set(texts)
+
+
+def test_surrogates_need_a_key(docs):
+    with pytest.raises(ValueError):
+        with_surrogates(docs, "")
