@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quantfold.llm.spans import PACK_BYTES, Texts, mix, packs
 from quantfold.llm.suffixes import suffix_array
-from quantfold.session import fresh_dir
+from quantfold.session import frees_shuffles, fresh_dir
 
 SHARD_BYTES = 6_000_000
 SEGMENT = "row long, anchor long, content long, start int, stop int"
@@ -181,6 +181,7 @@ def repeated_spans(rows: DataFrame, length: int, anchor: int, work: str, shard_b
                                                         (F.col("start") + F.col("run.stop")).alias("stop"))).alias("spans")))
 
 
+@frees_shuffles
 def without_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, with_text: bool = True,
                     shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Each document without the bytes of long strings that occur more than once.
