@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from quantfold.llm.components import connected
 from quantfold.llm.spans import Texts, mix, packs, window_texts, windows
 from quantfold.session import StoredSteps, frees_shuffles
 
+# A bitmap has at least so many bits, doubled until there are two for each shingle.
 SIGNATURE_BITS = 1024
 # Shingles that make up more than this share of all count as frequent; so fewer than 1,048,576 do.
 FREQUENT_SHARE = 2.0 ** -20
@@ -112,10 +114,14 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> pa.Array:
-    """A bitmap of each text's hashed shingles."""
-    bits = np.zeros((n_texts, SIGNATURE_BITS), bool)
-    bits[owner, (hashes % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
-    return pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary())
+    """A bitmap of each text's hashed shingles, longer for larger sets."""
+    n = np.maximum(np.bincount(owner, minlength=n_texts), SIGNATURE_BITS // 2)
+    length = SIGNATURE_BITS << np.ceil(np.log2(n / (SIGNATURE_BITS // 2))).astype(np.int64)
+    ends = np.cumsum(length)
+    bits = np.zeros(ends[-1] if n_texts else 0, bool)
+    bits[(ends - length)[owner] + (hashes & (length[owner] - 1).astype(np.uint64)).astype(np.int64)] = True
+    packed = np.packbits(bits)
+    return pa.array([packed[a:b].tobytes() for a, b in zip((ends - length) // 8, ends // 8)], pa.binary())
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -139,6 +145,9 @@ def enough(both: int, a: int, b: int, percent: int) -> bool:
 
 def may_be_similar(bits_a: np.ndarray, bits_b: np.ndarray, a: int, b: int, percent: int) -> bool:
     """Whether the bitmaps leave room for enough common elements: a bit set on one side only stands for one that is not."""
+    # a longer bitmap folds to the length of the other
+    size = min(len(bits_a), len(bits_b))
+    bits_a, bits_b = (np.bitwise_or.reduce(x.reshape(-1, size), axis=0) for x in (bits_a, bits_b))
     return enough(min(a - int(np.bitwise_count(bits_a & ~bits_b).sum()), b - int(np.bitwise_count(bits_b & ~bits_a).sum())), a, b, percent)
 
 
@@ -164,6 +173,17 @@ def judged(pairs: DataFrame, sets: DataFrame, value: str, test: Callable[..., bo
             .mapInArrow(run, "a long, b long, n_a long, n_b long"))
 
 
+def in_slices(pairs: DataFrame) -> list[DataFrame]:
+    """The pairs in parts, so that comparing one part moves about as much as the sets themselves hold.
+
+    A comparison sends a whole set along with each pair; sets with many partners would fill the disks if all went at once.
+    """
+    sides = pairs.selectExpr("a as node", "n_a as n").union(pairs.selectExpr("b", "n_b"))
+    moved, held = sides.groupBy("node").agg(F.sum("n").alias("moved"), F.max("n").alias("held")).agg(F.sum("moved"), F.sum("held")).first()
+    slices = -(-(moved or 1) // (2 * (held or 1)))
+    return [pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(slices)) == k) for k in range(slices)]
+
+
 def one_partner_each(pairs: DataFrame) -> DataFrame:
     """Of the pairs (a, b), for every set the one whose other side has the smallest hash."""
     sides = pairs.selectExpr("a as node", "struct(xxhash64(b) as h, a, b, n_a, n_b) as pair").union(
@@ -266,13 +286,15 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
             pairs = stored(pairs.join(maybe.join(chosen, ["a", "b"], "left_anti"), ["a", "b"], "left_anti"), f"done-{turn}")
             maybe = chosen
         sets = stored(sets_of(maybe), f"sets-{turn}")
-        found = stored(judged(maybe, sets, "shingles", lambda a, b, n, m: are_similar(a, b, percent)), f"links-{turn}").select("a", "b")
+        found = reduce(DataFrame.union, [
+            stored(judged(part, sets, "shingles", lambda a, b, n, m: are_similar(a, b, percent)), f"links-{turn}-{k}").select("a", "b")
+            for k, part in enumerate(in_slices(maybe))])
         steps.drop(f"maybe-{turn}", f"chosen-{turn}", f"sets-{turn}", *[f"pairs-{turn}"] * (turn < leader_rounds))
         done = pairs if done is None else done.union(pairs)
         links = found if links is None else links.union(found)
         if not found.isEmpty():
             roots = connected(links)
-    steps.drop(*[f"{name}-{turn}" for name in ("tiles", "pairs", "done", "links") for turn in range(leader_rounds + 1)])
+    steps.drop(*steps.names - {"rows", "heads"})
 
     grouped = heads.drop("bits").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = grouped.groupBy("root").agg(F.min("head").alias("component_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quantfold.llm.cleaning import clean_lines
 from quantfold.llm.decontamination import benchmark_matches
-from quantfold.llm.jaccard import similarity_groups
+from quantfold.llm.jaccard import may_be_similar, signatures, similarity_groups
 from quantfold.llm.quality import train, with_scores
 from quantfold.llm.repeats import repeated_spans, without_repeats
 from quantfold.llm.sharding import minimax_shards
@@ -116,6 +116,17 @@ def test_near_copies_equal_brute_force(docs, empty):
     assert similarity_groups(empty).count() == 0
 
 
+def test_bitmaps_never_rule_out_similar_sets():
+    rng = np.random.default_rng(5)
+    for n in (1, 9, 500, 513, 1030, 5000):
+        sets = [rng.integers(0, 1 << 63, n, np.uint64)]
+        sets += [np.concatenate([sets[0], rng.integers(0, 1 << 63, n * more // 100, np.uint64)]) for more in (10, 25, 400)]
+        bits = [np.frombuffer(x.as_buffer(), np.uint64) for x in signatures(np.concatenate(sets), np.repeat(range(4), [len(x) for x in sets]), 4)]
+        assert all(may_be_similar(bits[0], bits[k], n, len(sets[k]), 80) for k in range(3))
+        other = np.frombuffer(signatures(rng.integers(0, 1 << 63, n, np.uint64), np.zeros(n, int), 1)[0].as_buffer(), np.uint64)
+        assert not may_be_similar(bits[0], other, n, n, 80)
+
+
 def test_cleaning_figures(docs, empty):
     expected = {}
     for d, t, _ in ROWS:
