@@ -10,7 +10,7 @@ from quantfold.llm.jaccard import similarity_groups
 from quantfold.llm.pieces import default_model, with_pieces
 from quantfold.llm.quality import TRUE_FROM, held_out, train, with_scores
 from quantfold.llm.surrogates import surrogate_key, with_surrogates
-from quantfold.session import fresh_dir
+from quantfold.session import frees_shuffles, fresh_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,6 +53,7 @@ STAGES = [
 ]
 
 
+@frees_shuffles
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table; each result is written and read again as the next input."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
