@@ -1,6 +1,7 @@
 """The NumPy LSTM kernel: gradients, a hand-computed step, Adam and learning."""
 
 import math
+import tracemalloc
 
 import numpy as np
 
@@ -119,3 +120,26 @@ def test_median_stopping_inside_training():
     _, va, pruned = lstm.train(model, view[:60], y[:60], view[60:], y[60:], 10, 0.01, 16,
                                prune_medians=medians, warmup=3)
     assert pruned == 3 and len(va) == 4
+
+
+def test_gradients_match_over_many_steps():
+    rng = np.random.default_rng(8)
+    model = lstm.LSTM.init(2, 4, 2, rng, dtype=np.float64)
+    steps = 2 * lstm.BLOCK_STEPS + 3
+    x, y = rng.normal(size=(3, steps, 2)), rng.normal(size=3)
+    _, grads = model.loss_and_grads(x, y)
+    for key, value in model.params.items():
+        num = _numeric_grad(model, x, y, key, value.size // 2)
+        assert math.isclose(num, grads[key].reshape(-1)[value.size // 2], rel_tol=1e-4, abs_tol=1e-8), key
+
+
+def test_training_takes_hardly_any_new_memory_per_batch():
+    rng = np.random.default_rng(9)
+    model = lstm.LSTM.init(9, 32, 1, rng)
+    x, y = rng.random((32, 60, 9), dtype=np.float32), rng.random(32, dtype=np.float32)
+    model.loss_and_grads(x, y)
+    tracemalloc.start()
+    model.loss_and_grads(x, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.shape[0] * x.shape[1] * 4 * model.hidden * x.itemsize  # less than one set of gates
