@@ -53,6 +53,17 @@ def test_split_sizes(spark, m, train):
     assert (counts["total"], counts["train"], counts["validation"]) == (m, train, m - train)
 
 
+def test_windows_are_built_in_tasks_of_their_own_size(spark, monkeypatch):
+    feats = ind.build_features(_series(spark, 160)).cache()
+    want = ds.chronological_split(ds.make_sequences(ds.scale_features(feats)))
+    monkeypatch.setattr(ds, "TASK_SEQUENCES", 20)
+    spread = ds.spread_series(feats)
+    assert spread.rdd.getNumPartitions() == -(-feats.count() // 20)
+    got = ds.split_sequences(ds.scale_features(spread))
+    assert got.columns == want.columns and got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+
+
 def test_batches_in_order_and_shuffled(spark):
     seqs = spark.range(100).selectExpr("'A' as ticker", "id as idx")
     split = ds.chronological_split(seqs)
