@@ -22,8 +22,6 @@ FREQUENT_SHARE = 2.0 ** -20
 LOT, LOT_COPIES = 1 << 22, 3
 # Up to so many ids are sent to every task to pick documents; beyond that they are joined.
 BROADCAST_IDS = 1_000_000
-# A tile of more than LARGE_TILE sets compares them with several leaders at once.
-LARGE_TILE, LEADERS = 32, 6
 
 
 def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -184,11 +182,11 @@ def in_slices(pairs: DataFrame) -> list[DataFrame]:
     return [pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(slices)) == k) for k in range(slices)]
 
 
-def one_partner_each(pairs: DataFrame) -> DataFrame:
-    """Of the pairs (a, b), for every set the one whose other side has the smallest hash."""
-    sides = pairs.selectExpr("a as node", "struct(xxhash64(b) as h, a, b, n_a, n_b) as pair").union(
-        pairs.selectExpr("b", "struct(xxhash64(a) as h, a, b, n_a, n_b)"))
-    return sides.groupBy("node").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b", "pair.n_a", "pair.n_b").distinct()
+def closest_leader(met: DataFrame) -> DataFrame:
+    """For every set the one leader that it meets in most tiles, so that there are no more pairs than sets."""
+    tiles = met.groupBy("set_id", "n_shingles", "other", "other_n").agg(F.count("*").alias("tiles"))
+    best = F.max_by(F.struct("other", "other_n"), F.struct("tiles", F.xxhash64("set_id", "other"))).alias("best")
+    return tiles.groupBy("set_id", "n_shingles").agg(best).select("set_id", "n_shingles", "best.other", "best.other_n")
 
 
 def leader(seed: int) -> Column:
@@ -198,7 +196,7 @@ def leader(seed: int) -> Column:
 
 
 def shared_tiles(listed: DataFrame, percent: int) -> DataFrame:
-    """The listed shingles that several sets share, by tile: shingle, tile, set_id and n_shingles.
+    """The listed shingles that several sets share, by tile: shingle, tile, set_id, n_shingles, place in the set's list, as_smaller.
 
     The smaller set of a pair meets a larger one by fewer shingles than it lists, as
     more of its elements must be common; only these also go to the next band of
@@ -209,11 +207,12 @@ def shared_tiles(listed: DataFrame, percent: int) -> DataFrame:
     as_smaller = F.expr(f"place < n_shingles - (2 * {percent} * n_shingles + {99 + percent}) div {100 + percent} + 1")
     postings = (listed.where("n_shingles > 0").select("set_id", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
                 # 40 bits tell shingles apart well enough to gather candidates, and move less
-                .select("set_id", "n_shingles", F.shiftrightunsigned("shingle", 24).alias("shingle"), as_smaller.alias("as_smaller")))
+                .select("set_id", "n_shingles", "place", F.shiftrightunsigned("shingle", 24).alias("shingle"), as_smaller.alias("as_smaller")))
     shared = postings.groupBy("shingle").agg(
         F.min("set_id").alias("lo"), F.max("set_id").alias("hi"), F.max("as_smaller").alias("any")).where("lo < hi and any")
     tile = F.explode(F.when(F.col("as_smaller"), F.array(band, band + 1)).otherwise(F.array(band)))
-    return postings.join(shared.select("shingle"), "shingle", "left_semi").select("shingle", "set_id", "n_shingles", tile.alias("tile")).distinct()
+    return postings.join(shared.select("shingle"), "shingle", "left_semi").select(
+        "shingle", "set_id", "n_shingles", "place", "as_smaller", tile.alias("tile")).distinct()
 
 
 @frees_shuffles
@@ -222,10 +221,10 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
 
     Documents with equal sets of shingles count as one set.  Sets that share a
     rare shingle meet in a tile of that shingle and a band of sizes.  To
-    spare large groups of near copies all their pairs, each tile first compares
-    its sets with a few leaders, and each set's shingles with one of the leaders that its
-    bitmap allows; then all pairs are compared that are not
-    yet in one group, so no link between groups is missed.  ``component_id`` is the smallest
+    spare large groups of near copies all their pairs, each tile first names a
+    leader, and each set is compared with the one leader that it meets most often;
+    then all pairs are compared that are not yet in one group and that can still
+    have enough in common after the shingle they share, so no link between groups is missed.  ``component_id`` is the smallest
     doc_id of the group.  Null and empty texts have no shingles and stay
     alone.  Every input row gives one row; rows that repeat a doc_id with other
     text are judged by their own text.  Other columns of ``docs`` are not read.
@@ -251,27 +250,27 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
 
     links, done = None, None
     roots = spark.createDataFrame([], "node long, root long")
+    # all lists have one order, so sets whose first common shingle is this one have no more in common than what follows it
+    first_common = f"{100 + percent} * least(n_shingles - place, other_n - other_place) >= {percent} * (n_shingles + other_n)"
+    comparable = f"root <> other_root and 100 * least(n_shingles, other_n) >= {percent} * greatest(n_shingles, other_n)"
     for turn in range(leader_rounds + 1):
         members = tiles.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         # groups only grow, so a tile within one group stays out for good
         open_tiles = stored(members.groupBy("shingle", "tile").agg(
-            F.min("root").alias("lo"), F.max("root").alias("hi"), F.count("*").alias("size"), leader(LEADERS * turn).alias("lead"))
-            .where("lo < hi").select("shingle", "tile", "size", "lead.other", "lead.other_n", "lead.other_root"), f"open-{turn}")
+            F.min("root").alias("lo"), F.max("root").alias("hi"), F.max("as_smaller").alias("any"), leader(turn).alias("lead"))
+            .where("lo < hi and any").select("shingle", "tile", "lead.other", "lead.other_n", "lead.other_root"), f"open-{turn}")
         members = tiles = stored(members.join(open_tiles, ["shingle", "tile"], "left_semi"), f"tiles-{turn}")
         steps.drop("tiles", f"tiles-{turn - 1}")
         if turn < leader_rounds:
-            more = (members.join(open_tiles.where(F.col("size") > LARGE_TILE), ["shingle", "tile"], "left_semi").groupBy("shingle", "tile")
-                    .agg(F.array(*[leader(LEADERS * turn + k) for k in range(1, LEADERS)]).alias("leads"))
-                    .select("shingle", "tile", F.inline("leads")).drop("rank"))
-            pairs = members.join(open_tiles.drop("size").union(more), ["shingle", "tile"])
+            pairs = closest_leader(members.join(open_tiles, ["shingle", "tile"]).where(comparable))
         else:
             # sets of the tile's leading group need no comparison among themselves
             opened = members.join(open_tiles.selectExpr("shingle", "tile", "other_root as main"), ["shingle", "tile"])
             pairs = opened.where("root <> main").join(members.selectExpr(
-                "shingle", "tile", "set_id as other", "n_shingles as other_n", "root as other_root"), ["shingle", "tile"])
-        pairs = (pairs.where(f"root <> other_root and 100 * least(n_shingles, other_n) >= {percent} * greatest(n_shingles, other_n)")
-                 .selectExpr("least(set_id, other) as a", "greatest(set_id, other) as b",
-                             "if(set_id < other, n_shingles, other_n) as n_a", "if(set_id < other, other_n, n_shingles) as n_b").distinct())
+                "shingle", "tile", "set_id as other", "n_shingles as other_n", "place as other_place", "root as other_root"),
+                ["shingle", "tile"]).where(f"{comparable} and {first_common}")
+        pairs = pairs.selectExpr("least(set_id, other) as a", "greatest(set_id, other) as b",
+                                 "if(set_id < other, n_shingles, other_n) as n_a", "if(set_id < other, other_n, n_shingles) as n_b").distinct()
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")
         pairs = stored(pairs, f"pairs-{turn}")
@@ -279,17 +278,12 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80, leader_
         if pairs.isEmpty():
             continue
         maybe = stored(judged(pairs, heads, "bits", lambda a, b, n, m: may_be_similar(a, b, n, m, percent)), f"maybe-{turn}")
-        pairs = pairs.select("a", "b")
-        if turn < leader_rounds:
-            # one link brings a set into its group; its other pairs stay open for the last turn
-            chosen = stored(one_partner_each(maybe), f"chosen-{turn}")
-            pairs = stored(pairs.join(maybe.join(chosen, ["a", "b"], "left_anti"), ["a", "b"], "left_anti"), f"done-{turn}")
-            maybe = chosen
         sets = stored(sets_of(maybe), f"sets-{turn}")
         found = reduce(DataFrame.union, [
             stored(judged(part, sets, "shingles", lambda a, b, n, m: are_similar(a, b, percent)), f"links-{turn}-{k}").select("a", "b")
             for k, part in enumerate(in_slices(maybe))])
-        steps.drop(f"maybe-{turn}", f"chosen-{turn}", f"sets-{turn}", *[f"pairs-{turn}"] * (turn < leader_rounds))
+        steps.drop(f"maybe-{turn}", f"sets-{turn}")
+        pairs = pairs.select("a", "b")
         done = pairs if done is None else done.union(pairs)
         links = found if links is None else links.union(found)
         if not found.isEmpty():

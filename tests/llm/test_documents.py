@@ -4,14 +4,16 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quantfold.llm import jaccard
 from quantfold.llm.cleaning import clean_lines
 from quantfold.llm.decontamination import benchmark_matches
-from quantfold.llm.jaccard import may_be_similar, signatures, similarity_groups
+from quantfold.llm.jaccard import judged, may_be_similar, signatures, similarity_groups
 from quantfold.llm.quality import train, with_scores
 from quantfold.llm.repeats import repeated_spans, without_repeats
 from quantfold.llm.sharding import minimax_shards
@@ -116,6 +118,44 @@ def test_near_copies_equal_brute_force(docs, empty):
     assert similarity_groups(empty).count() == 0
 
 
+def linked(sets: list[set]) -> list[int]:
+    """The smallest position that each set reaches by links, all pairs compared."""
+    root = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = max(root[a], root[b]), min(root[a], root[b])
+            root = [new if r == old else r for r in root]
+    return root
+
+
+def passage_with_own_words(own: list[int]) -> list[str]:
+    """Made-up texts that share 104 words, each followed by so many words of its own."""
+    return [" ".join([f"shared{i}" for i in range(104)] + [f"own{k}-{i}" for i in range(n)]) for k, n in enumerate(own)]
+
+
+def test_near_copies_at_the_limit_equal_brute_force(spark):
+    texts = passage_with_own_words([n for n in range(8, 20) for _ in range(3)])
+    words = [t.split() for t in texts]
+    expected = linked([{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in words])
+    assert 1 < len(set(expected)) < len(texts)
+    got = similarity_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), leader_rounds=1)
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == expected
+
+
+def test_unlike_texts_with_a_shared_passage_are_not_all_paired(spark, monkeypatch):
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return judged(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "judged", counted)
+    texts = passage_with_own_words([16] * 60)
+    got = similarity_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == list(range(60))
+    assert sum(compared) <= 4 * 60
+
+
 def test_bitmaps_never_rule_out_similar_sets():
     rng = np.random.default_rng(5)
     for n in (1, 9, 500, 513, 1030, 5000):
